@@ -602,3 +602,21 @@ l AS (SELECT r, unnest(r.products) AS l FROM c)
 SELECT r.id AS cart_id, l.id AS product_id, count(*) AS copies, sum(l.quantity)::BIGINT AS quantity
 FROM l WHERE l.id IS NOT NULL GROUP BY r, l.id HAVING count(*) >= 2
 """
+
+
+def json_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each user envelope serialised to JSON text as a column job; parsing the
+    text back with the feed's schema gives the page's array unchanged."""
+    from tidewater.sources.landing import JSON_OPTIONS
+
+    env = read_feed(spark, tables_dir, USERS)
+    return env.select("page_id", F.to_json(F.struct(F.col(USERS.array)), JSON_OPTIONS).alias("body"))
+
+
+def parse_envelope_bodies(bodies: DataFrame, spec: EntitySpec) -> DataFrame:
+    """Inverse of ``json_round_trip``: the array parsed back from ``body``."""
+    from tidewater.sources.landing import JSON_OPTIONS
+    from pyspark.sql import types as T
+
+    schema = T.StructType([T.StructField(spec.array, T.ArrayType(spec.record))])
+    return bodies.select("page_id", F.from_json("body", schema, JSON_OPTIONS).getField(spec.array).alias(spec.array))

@@ -80,3 +80,33 @@ def merge_upsert_users_pair(spark: SparkSession, tables_dir: str) -> DataFrame:
     except MergeConflict:
         pass  # the merge is refused and the target keeps its previous version
     return wh.read(USERS.table)
+
+
+# Look-back windows of the timestamp increment, in days, per entity.
+LOOKBACK_DAYS = {"users": 30, "products": 30, "carts": 7}
+
+
+def timestamp_lookback_increment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Incremental load by ``updatedAt``: each run takes the records updated
+    after the previous run time minus the entity's look-back (everything on
+    the first run), keeps the newest record per key, and upserts it (carts
+    replace their lines).  Returns per run and entity the candidates taken
+    and the table size after the run."""
+    wh = Warehouse(spark, new_work_dir(spark, "lookback"))
+    out = []
+    previous = None
+    for k, run_ts in snapshot_plan(spark, tables_dir):
+        for spec in (USERS, PRODUCTS, CARTS):
+            wh.ensure(spec.table, spec.table_schema)
+            recs = unwrap(read_feed(spark, tables_dir, spec).where(F.col("snapshot_id") == F.lit(k)), spec)
+            if previous is not None:
+                since = F.lit(previous).cast("timestamp") - F.expr(f"INTERVAL {LOOKBACK_DAYS[spec.name]} DAYS")
+                recs = recs.where(F.col("r.updatedAt") > since)
+            newest = snapshot_latest(recs, spec)
+            source = to_clean_rows(newest, spec, F.lit(run_ts).cast("timestamp"))
+            target = wh.read(spec.table, spec.table_schema)
+            merged = replace_groups(target, source, spec.key) if spec.explode else merge_upsert(target, source, spec.key)
+            wh.replace(spec.table, merged)
+            out.append((k, spec.name, newest.count(), wh.count(spec.table)))
+        previous = run_ts
+    return spark.createDataFrame(out, "snapshot_id bigint, data_type string, candidates bigint, target_rows bigint")

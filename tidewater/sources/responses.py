@@ -74,7 +74,14 @@ def quarantined(responses: DataFrame) -> DataFrame:
 
 
 def quarantine_bad_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quarantined(read_responses(spark, tables_dir))
+    """Write the responses that cannot be loaded aside, with their reason,
+    and return the quarantine table."""
+    from tidewater.session import new_work_dir
+    from tidewater.tables import Warehouse
+
+    wh = Warehouse(spark, new_work_dir(spark, "quarantine"))
+    wh.replace("quarantine", quarantined(read_responses(spark, tables_dir)))
+    return wh.read("quarantine")
 
 
 # Cart lines as read from a body: quantity is read as text so that a whole
