@@ -17,7 +17,8 @@ from tidewater.plans.state import entity_load, run_times
 from tidewater.sources.feeds import read_feed, record_count, unwrap
 from tidewater.specs import CARTS, ENTITIES, PRODUCTS, USERS, EntitySpec
 
-ZERO = F.lit(0).cast("bigint")
+def _zero():
+    return F.lit(0).cast("bigint")
 
 
 def newest_snapshot(envelopes: DataFrame) -> int:
@@ -83,7 +84,7 @@ def high_water_marks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _rows_per_snapshot(load) -> DataFrame:
     counts = load.loaded.groupBy("snapshot_id").agg(F.count(F.lit(1)).alias("rows"))
-    return load.marks.join(counts, "snapshot_id", "left").withColumn("rows", F.coalesce("rows", ZERO))
+    return load.marks.join(counts, "snapshot_id", "left").withColumn("rows", F.coalesce("rows", _zero()))
 
 
 def transform_all_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -122,7 +123,7 @@ def load_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
             .select(
                 "snapshot_id",
                 "data_type",
-                *[F.coalesce(c, ZERO).alias(c) for c in ("records", "at_or_below_mark", "price_rejected", "empty", "loaded_records")],
+                *[F.coalesce(c, _zero()).alias(c) for c in ("records", "at_or_below_mark", "price_rejected", "empty", "loaded_records")],
                 F.col("rows").alias("loaded_rows"),
             )
         )
@@ -185,8 +186,8 @@ def envelope_record_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     for spec in ENTITIES:
         env = read_feed(spark, tables_dir, spec)
         lines = (
-            F.sum(F.aggregate(F.coalesce(F.col(spec.array), F.array()), ZERO,
-                              lambda acc, c: acc + F.coalesce(F.size(c.getField("products")).cast("bigint"), ZERO)))
+            F.sum(F.aggregate(F.coalesce(F.col(spec.array), F.array()), _zero(),
+                              lambda acc, c: acc + F.coalesce(F.size(c.getField("products")).cast("bigint"), _zero())))
             if spec.explode
             else F.lit(None).cast("bigint")
         )
@@ -254,7 +255,7 @@ def snapshot_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
         parts.append(
             grid.join(counts, ["k", "change"], "left").select(
                 F.lit(spec.name).alias("data_type"), F.col("k").alias("snapshot_id"), "change",
-                F.coalesce("ids", ZERO).alias("ids"),
+                F.coalesce("ids", _zero()).alias("ids"),
             )
         )
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
@@ -326,10 +327,10 @@ def cart_total_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     of their lines (computed per record, in cents, without exploding)."""
     carts = _newest_distinct_carts(spark, tables_dir).where(F.size("r.products") > 0)
     line_sum = F.aggregate(
-        F.col("r.products"), ZERO,
+        F.col("r.products"), _zero(),
         lambda acc, x: acc
-        + F.coalesce(F.round(x.getField("price") * F.lit(100.0)).cast("bigint"), ZERO)
-        * F.coalesce(x.getField("quantity"), ZERO),
+        + F.coalesce(F.round(x.getField("price") * F.lit(100.0)).cast("bigint"), _zero())
+        * F.coalesce(x.getField("quantity"), _zero()),
     )
     out = carts.select(
         F.col("r.id").alias("cart_id"),
@@ -361,7 +362,7 @@ def repeated_cart_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
             F.size(same).cast("bigint").alias("copies"),
             F.aggregate(same, F.lit(None).cast("bigint"),
                         lambda acc, x: F.when(acc.isNull(), x.getField("quantity"))
-                        .otherwise(acc + F.coalesce(x.getField("quantity"), ZERO))).alias("quantity"),
+                        .otherwise(acc + F.coalesce(x.getField("quantity"), _zero()))).alias("quantity"),
         )
 
     per = carts.select(F.col("r.id").alias("cart_id"), F.explode(F.transform(ids, summary)).alias("s"))

@@ -17,7 +17,8 @@ from tidewater.plans.loaded_sql import LOADED_TABLES_CTE
 from tidewater.plans.state import entity_load, loaded_tables, table_rows
 from tidewater.specs import CARTS, PRODUCTS, USERS
 
-ZERO = F.lit(0).cast("bigint")
+def _zero():
+    return F.lit(0).cast("bigint")
 
 
 def _nan_aware(cents_sum: Column, odd_sum: Column) -> Column:
@@ -55,7 +56,7 @@ def user_summary(users: DataFrame, carts: DataFrame, sort: bool = True) -> DataF
         "user_id",
         "first_name",
         F.coalesce(_nan_aware(F.col("spent_cents"), F.col("spent_odd")), F.lit(0.0)).alias("total_spent"),
-        F.coalesce(F.col("items"), ZERO).alias("total_items"),
+        F.coalesce(F.col("items"), _zero()).alias("total_items"),
         "age",
         "city",
         F.col("load_timestamp").alias("last_updated"),
@@ -79,7 +80,7 @@ def user_summary_corrected(users: DataFrame, carts: DataFrame) -> DataFrame:
         "user_id",
         "first_name",
         F.coalesce(_nan_aware(F.col("spent_cents"), F.col("spent_odd")), F.lit(0.0)).alias("total_spent"),
-        F.coalesce(F.col("items"), ZERO).alias("total_items"),
+        F.coalesce(F.col("items"), _zero()).alias("total_items"),
         "age",
         "city",
     )
@@ -313,7 +314,7 @@ def user_spend_per_snapshot(users: DataFrame, carts: DataFrame, snapshots: DataF
         F.col("k").alias("snapshot_id"),
         "user_id",
         F.coalesce(_nan_aware(F.col("spent_cents"), F.col("spent_odd")), F.lit(0.0)).alias("total_spent"),
-        F.coalesce(F.col("items"), ZERO).alias("total_items"),
+        F.coalesce(F.col("items"), _zero()).alias("total_items"),
     )
 
 
@@ -344,7 +345,7 @@ ORDER BY total_spent DESC, user_id
 
 CATEGORY_SUMMARY_SQL = LOADED_TABLES_CTE + """
 SELECT p.category, sum(c.total_cart_value::DECIMAL(18,2))::DOUBLE AS total_sales,
-       sum(c.quantity)::BIGINT AS total_items_sold
+       sum(c.quantity)::BIGINT AS total_items_sold, current_timestamp AS last_updated
 FROM carts_table c JOIN products_table p ON c.product_id = p.product_id
 GROUP BY p.category
 ORDER BY total_sales DESC, p.category
