@@ -16,7 +16,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.functions.columns import batch_label, load_kind
+from tidewater.functions.columns import batch_label
 from tidewater.operators.clean import clean_batch
 from tidewater.operators.merge import merge_upsert, replace_groups
 from tidewater.plans.reports import cart_details, category_summary, user_summary
@@ -85,18 +85,20 @@ class Pipeline:
     def extract(self, feeds: dict[str, DataFrame], snapshot_id: int, run_ts: dt.datetime) -> list[EntityRun]:
         """Land each entity's envelopes of this run and log EXTRACTED."""
         flags = self.first_run_flags()
+        # Both possible labels of this run, formatted once in the session zone.
+        labels = self.spark.range(1).select(
+            batch_label(F.lit(run_ts).cast("timestamp"), F.lit(True)).alias("first"),
+            batch_label(F.lit(run_ts).cast("timestamp"), F.lit(False)).alias("later"),
+        ).first()
         out, log_rows = [], []
         for spec in ENTITIES:
             run = EntityRun(snapshot_id, spec.name, is_first_run=flags.get(spec.name, True))
-            label_row = self.spark.range(1).select(
-                batch_label(F.lit(run_ts).cast("timestamp"), F.lit(run.is_first_run)).alias("label"),
-                load_kind(F.lit(run.is_first_run)).alias("kind"),
-            ).first()
-            run.batch_label = label_row["label"]
+            run.batch_label = labels["first"] if run.is_first_run else labels["later"]
+            kind = "baseline" if run.is_first_run else "incremental"
             try:
                 env = feeds[spec.name]
                 run.landed_path, run.pages, run.records_seen = land_envelopes(
-                    env, spec, self.raw_root, label_row["kind"], run.batch_label
+                    env, spec, self.raw_root, kind, run.batch_label
                 )
                 run.status = "EXTRACTED"
                 log_rows.append((spec.name, run_ts, run_ts, "EXTRACTED", run.records_seen, None))
@@ -124,7 +126,7 @@ class Pipeline:
         staged = self.wh.replace(spec.staging_table, batch)
         source = self.wh.read(spec.staging_table, spec.table_schema)
         low = source.agg(F.min(spec.key)).first()[0]
-        if low is not None and low > mark and mark == self.wh.max_key(spec.table, spec.key):
+        if low is not None and low > mark:
             self.wh.append(spec.table, source)
             return staged
         target = self.wh.read(spec.table, spec.table_schema)
