@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.columns import batch_label
+from tidewater.operators.checks import enforce_required
 from tidewater.operators.clean import clean_batch
 from tidewater.operators.merge import merge_upsert, replace_groups
 from tidewater.plans.reports import cart_details, category_summary, user_summary
@@ -121,6 +122,9 @@ class Pipeline:
         mark (always so under the id rule) the upsert is a plain append."""
         if batch.isEmpty():
             return 0
+        if self.strict:
+            # A null in any required column aborts the write; the old version stays.
+            batch = enforce_required(batch)
         if self.wh.is_empty(spec.table):
             return self.wh.replace(spec.table, batch)
         staged = self.wh.replace(spec.staging_table, batch)
