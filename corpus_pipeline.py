@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidewater.llm.credentials import BASE_RULES, MORE_RULES, mask_secrets
 from tidewater.llm.mixing import cycle_weights, repeat_documents
@@ -18,6 +19,11 @@ from tidewater.llm.quality import judge
 from tidewater.llm.shared import stash
 
 
+def measured(docs: DataFrame) -> DataFrame:
+    """The column n_chars, where there is one, as the texts are now."""
+    return docs.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else docs
+
+
 def reject_junk(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Leave out documents that fail the quality rules or the anomaly score."""
     bad = judge(docs, spark.read.parquet(f"{tables_dir}/labels.parquet")).where("not kept").select("doc_id")
@@ -32,7 +38,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def mask_credentials(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Replace secrets in the texts by their kind."""
-    return mask_secrets(docs, BASE_RULES + MORE_RULES)
+    return measured(mask_secrets(docs, BASE_RULES + MORE_RULES))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -41,7 +47,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
     A document that is taken twice gives two rows.  One document of a source
     may give only its first words, which fill the target exactly.
     """
-    return repeat_documents(docs, cycle_weights)
+    return measured(repeat_documents(docs, cycle_weights))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

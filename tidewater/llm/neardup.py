@@ -18,6 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.llm.bloom import BlockedBloomFilter
 from tidewater.llm.components import components, union_find
 from tidewater.llm.shared import mix, stash, text_slices, window_hashes, windows_within, word_hashes
 
@@ -25,7 +26,7 @@ from tidewater.llm.shared import mix, stash, text_slices, window_hashes, windows
 BANDS, ROWS = 32, 5
 # Two documents with a common near-duplicate at 0.8 each are at least so similar; families form at this level.
 FAMILY_PERCENT = 50
-BLOCK_SHINGLES = 400_000
+BLOCK_SHINGLES = 150_000
 
 
 def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -97,8 +98,9 @@ def _sketch(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordB
             yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(np.diff(starts)), pa.array(same, pa.binary()), bands], names=["doc_id", "n_shingles", "same", "bands"])
 
 
-def _sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+def _sets(batches: Iterator[pa.RecordBatch], size: int, wanted: BlockedBloomFilter) -> Iterator[pa.RecordBatch]:
     for batch in batches:
+        batch = batch.filter(pa.array(wanted.may_hold(batch["key"].to_numpy())))
         for part in text_slices(batch, "text"):
             values, starts = shingle_sets(part["text"], size)
             packed = [values[a:b].tobytes() for a, b in zip(starts[:-1].tolist(), starts[1:].tolist())]
@@ -168,8 +170,10 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     hubs = banded.groupBy("band").agg(F.min(F.struct(F.xxhash64("id").alias("draw"), "id"))["id"].alias("hub"), F.count("*").alias("size")).where("size > 1")
     pairs = stash(banded.join(hubs, "band").where("id <> hub").select(F.col("id").alias("a"), F.col("hub").alias("b")).distinct(), "candidates")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    texts = docs.join(wanted.withColumnRenamed("id", "doc_id"), "doc_id").select(F.col("doc_id").alias("id"), "text")
-    sets = stash(texts.mapInArrow(partial(_sets, size=words), "id long, shingles binary"), "shingles")
+    # The filter spares most other documents; sets of a few more than wanted are never joined.
+    wanted = BlockedBloomFilter(wanted.select(F.xxhash64("id").alias("key")))
+    texts = docs.where("doc_id is not null").select(F.col("doc_id").alias("id"), F.xxhash64("doc_id").alias("key"), "text")
+    sets = stash(texts.mapInArrow(partial(_sets, size=words, wanted=wanted), "id long, shingles binary"), "shingles")
     x, y = sets.select(F.col("id").alias("a"), F.col("shingles").alias("x")), sets.select(F.col("id").alias("b"), F.col("shingles").alias("y"))
     sizes = (F.octet_length("x") + F.octet_length("y")).cast("long") / 8
     both = pairs.join(x, "a").join(y, "b").select("a", "b", sizes.cast("long").alias("n"), "x", "y")

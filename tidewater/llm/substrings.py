@@ -60,7 +60,7 @@ def _hash_windows(batches: Iterator[pa.RecordBatch], size: int, buckets: int) ->
     """
     schema = pa.schema([("bucket", pa.int32()), ("known", pa.bool_()), *[(c, pa.binary()) for c in ("hashes", "ids", "versions", "counts", "places")]])
     for batch in batches:
-        for part in text_slices(batch.sort_by([("doc_id", "ascending"), ("version", "ascending")]), "text", 24 << 20):
+        for part in text_slices(batch.sort_by([("doc_id", "ascending"), ("version", "ascending")]), "text"):
             hashes, starts = word_hashes(part["text"])
             at, owner = windows_within(starts, size)
             if not len(at):
