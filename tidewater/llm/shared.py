@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from tidewater.session import new_work_dir
 
 WORD = r"[^\x20\x09-\x0D]+"
-SLICE_BYTES = 12 << 20
+SLICE_BYTES = 6 << 20
 
 
 def stash(df: DataFrame, label: str) -> DataFrame:

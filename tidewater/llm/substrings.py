@@ -17,10 +17,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.shared import split_words, text_slices, window_hashes, windows_within, word_hashes
+from tidewater.llm.shared import mix, split_words, text_slices, window_hashes, windows_within, word_hashes
 
-CHARS_PER_BUCKET = 12_000_000
+CHARS_PER_BUCKET = 8_000_000
 PACKED = "bucket int, known boolean, hashes binary, ids binary, versions binary, counts binary, places binary"
+SCHEMA = pa.schema([("bucket", pa.int32()), ("known", pa.bool_()), *[(c, pa.binary()) for c in ("hashes", "ids", "versions", "counts", "places")]])
+SPANS = pa.list_(pa.struct([("begin", pa.int64()), ("end", pa.int64())]))
 
 
 def _runs(ids: np.ndarray, versions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -58,7 +60,6 @@ def _hash_windows(batches: Iterator[pa.RecordBatch], size: int, buckets: int) ->
     smallest id goes on; for the others the window is known to repeat.  So a
     passage that many documents share reaches a bucket once per slice.
     """
-    schema = pa.schema([("bucket", pa.int32()), ("known", pa.bool_()), *[(c, pa.binary()) for c in ("hashes", "ids", "versions", "counts", "places")]])
     for batch in batches:
         for part in text_slices(batch.sort_by([("doc_id", "ascending"), ("version", "ascending")]), "text"):
             hashes, starts = word_hashes(part["text"])
@@ -81,11 +82,11 @@ def _hash_windows(batches: Iterator[pa.RecordBatch], size: int, buckets: int) ->
                     if len(chosen := np.sort(order[lo:hi][repeats[lo:hi] == known])):
                         sent = np.empty(0, np.uint64) if known else keys[chosen]
                         rows.append(_pack(b, known, sent, ids[chosen], versions[chosen], places[chosen]))
-            yield pa.RecordBatch.from_pylist(rows, schema)
+            yield pa.RecordBatch.from_pylist(rows, SCHEMA)
 
 
-def _repeated(table: pa.Table) -> pa.Table:
-    """Places of the windows of one bucket that a smaller doc_id also has."""
+def _repeated(table: pa.Table, groups: int) -> pa.Table:
+    """Places of the windows of one bucket that a smaller doc_id also has, packed by groups of documents."""
     known, fresh = [], []
     for batch in table.to_batches():
         for row in batch.to_pylist():
@@ -105,11 +106,21 @@ def _repeated(table: pa.Table) -> pa.Table:
             order = order[ids[order] > ids[order[np.flatnonzero(new)]][np.cumsum(new) - 1]]
         found.append((ids[order], versions[order], places[order]))
     ids, versions, places = map(np.concatenate, zip(*found))
+    group = (mix(ids.astype(np.uint64)) % np.uint64(groups)).astype(np.int64)
+    order = np.lexsort((places, versions, ids, group))
+    cuts = np.append(np.flatnonzero(np.diff(group[order], prepend=-1)), len(order)).tolist()
+    rows = [_pack(int(group[order[lo]]), True, np.empty(0, np.uint64), *(x[order[lo:hi]] for x in (ids, versions, places))) for lo, hi in zip(cuts, cuts[1:])]
+    return pa.Table.from_pylist(rows, SCHEMA)
+
+
+def _merge(table: pa.Table, size: int) -> pa.Table:
+    """Maximal removal intervals of each document of a group."""
+    ids, versions, places = map(np.concatenate, zip(*(_unpack(row)[1:] for row in table.to_pylist())))
     order = np.lexsort((places, versions, ids))
-    ids, versions, places = ids[order], versions[order], places[order].astype(np.int32)
-    first, counts = _runs(ids, versions) if len(ids) else (np.empty(0, int), np.empty(0, int))
-    packed = [places[a : a + n].tobytes() for a, n in zip(first.tolist(), counts.tolist())]
-    return pa.table({"doc_id": pa.array(ids[first], pa.int64()), "version": pa.array(versions[first], pa.int32()), "places": pa.array(packed, pa.binary())})
+    ids, versions, places = ids[order], versions[order], places[order]
+    first, counts = _runs(ids, versions)
+    spans = [[{"begin": a, "end": b} for a, b in zip(*(x.tolist() for x in intervals(places[at : at + n], size)))] for at, n in zip(first.tolist(), counts.tolist())]
+    return pa.table({"doc_id": ids[first], "version": versions[first], "removed": pa.array(spans, SPANS)})
 
 
 def intervals(places: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -121,36 +132,34 @@ def intervals(places: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     return places[np.append(0, gap + 1)], places[np.append(gap, len(places) - 1)] + size
 
 
-def _remove(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+def _remove(batches: Iterator[pa.RecordBatch], with_text: bool) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in text_slices(batch, "text"):
             words, starts = split_words(part["text"])
-            words = words.cast(pa.binary()) if not pa.types.is_dictionary(words.type) else pc.cast(words.dictionary, pa.binary()).take(words.indices)
+            words = pc.cast(words.dictionary, pa.binary()).take(words.indices)
             rows = []
-            for k, held in enumerate(part["places"].to_pylist()):
+            for k, spans in enumerate(part["removed"].to_pylist()):
                 own = words.slice(starts[k], starts[k + 1] - starts[k]).to_pylist()
-                begins, ends = intervals(np.frombuffer(b"".join(held or []), np.int32).astype(np.int64), size)
-                spans, kept, last = [], [], 0
-                for begin, end in zip(begins.tolist(), ends.tolist()):
-                    spans.append({"begin": begin, "end": end})
-                    kept += own[last:begin]
-                    last = end
+                kept, last = [], 0
+                for span in spans or []:
+                    kept += own[last : span["begin"]]
+                    last = span["end"]
                 kept += own[last:]
-                rows.append((len(own), len(own) - len(kept), spans, b" ".join(kept)))
-            n, gone, spans, text = zip(*rows)
-            kind = pa.list_(pa.struct([("begin", pa.int64()), ("end", pa.int64())]))
+                text = b" ".join(kept)
+                rows.append((len(own), len(own) - len(kept), spans or [], hashlib.sha256(text).hexdigest(), text if with_text else None))
+            n, gone, spans, digests, texts = zip(*rows)
             yield pa.RecordBatch.from_arrays(
-                [part["doc_id"], pa.array(n, pa.int64()), pa.array(gone, pa.int64()), pa.array(spans, kind), pa.array([hashlib.sha256(t).hexdigest() for t in text]), pa.array(text, pa.binary()).cast(pa.string())],
+                [part["doc_id"], pa.array(n, pa.int64()), pa.array(gone, pa.int64()), pa.array(spans, SPANS), pa.array(digests), pa.array(texts, pa.binary()).cast(pa.string())],
                 names=["doc_id", "n_words", "n_removed", "removed", "kept_sha256", "text"],
             )
 
 
-def remove_repeats(docs: DataFrame, size: int = 50) -> DataFrame:
+def remove_repeats(docs: DataFrame, size: int = 50, with_text: bool = True) -> DataFrame:
     """Documents without the passages that one with a smaller doc_id also has.
 
     A passage is one or more windows of ``size`` words.  Returns doc_id,
     n_words, n_removed, removed (maximal word intervals), kept_sha256 and text
-    (the words left, joined by one space).
+    (the words left, joined by one space; null without ``with_text``).
 
     A null or empty text has no words.  Rows with a null doc_id keep all their
     words and take none from others.  Rows that share a doc_id take nothing
@@ -160,13 +169,20 @@ def remove_repeats(docs: DataFrame, size: int = 50) -> DataFrame:
     chars = docs.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
     buckets = chars // CHARS_PER_BUCKET + docs.sparkSession.sparkContext.defaultParallelism
     packed = docs.where("doc_id is not null and text is not null").mapInArrow(partial(_hash_windows, size=size, buckets=buckets), PACKED)
-    found = packed.groupBy("bucket").applyInArrow(_repeated, "doc_id long, version int, places binary")
-    places = found.groupBy("doc_id", "version").agg(F.collect_list("places").alias("places"))
-    schema = "doc_id long, n_words long, n_removed long, removed array<struct<begin: long, end: long>>, kept_sha256 string, text string"
-    return docs.join(places, ["doc_id", "version"], "left").select("doc_id", "text", "places").mapInArrow(partial(_remove, size=size), schema)
+
+    def repeated(bucket: pa.Table) -> pa.Table:
+        return _repeated(bucket, buckets)
+
+    def merged(group: pa.Table) -> pa.Table:
+        return _merge(group, size)
+
+    spans = "removed array<struct<begin: long, end: long>>"
+    removed = packed.groupBy("bucket").applyInArrow(repeated, PACKED).groupBy("bucket").applyInArrow(merged, f"doc_id long, version int, {spans}")
+    schema = f"doc_id long, n_words long, n_removed long, {spans}, kept_sha256 string, text string"
+    return docs.join(removed, ["doc_id", "version"], "left").select("doc_id", "text", "removed").mapInArrow(partial(_remove, with_text=with_text), schema)
 
 
 def without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Removed and kept words of every document."""
-    kept = remove_repeats(spark.read.parquet(f"{tables_dir}/documents.parquet"))
+    kept = remove_repeats(spark.read.parquet(f"{tables_dir}/documents.parquet"), with_text=False)
     return kept.select("doc_id", "n_words", "n_removed", "kept_sha256")
