@@ -7,8 +7,7 @@ from tidewater.functions.columns import (
     cents,
     from_cents,
     line_cents,
-    money_sum,
     price_passes,
 )
 
-__all__ = ["batch_label", "field", "flatten_struct", "cents", "from_cents", "line_cents", "money_sum", "price_passes"]
+__all__ = ["batch_label", "field", "flatten_struct", "cents", "from_cents", "line_cents", "price_passes"]

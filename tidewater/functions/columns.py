@@ -61,17 +61,6 @@ def from_cents(c: Column) -> Column:
     return (c.cast("double") / F.lit(100.0)).cast("double")
 
 
-def money_sum(c: Column) -> Column:
-    """Exact sum of amounts, returned as double; nulls are skipped.
-
-    NaN or infinite inputs make the result NaN or infinite, as a plain double
-    sum would.
-    """
-    exact = from_cents(F.sum(cents(c)))
-    odd = F.sum(F.when(~_finite(c), c))
-    return F.when(odd.isNull(), exact).otherwise(odd + F.coalesce(exact, F.lit(0.0)))
-
-
 def line_cents(price: Column, quantity: Column) -> Column:
     """price * quantity in cents, a null price counting 0."""
     return F.coalesce(cents(price), F.lit(0).cast("bigint")) * F.coalesce(quantity, F.lit(0).cast("bigint"))
@@ -86,7 +75,3 @@ def batch_label(run_ts: Column, is_first_run: Column) -> Column:
 
 def load_kind(is_first_run: Column) -> Column:
     return F.when(is_first_run, F.lit("baseline")).otherwise(F.lit("incremental"))
-
-
-def coalesce_zero(c: Column, dtype: str = "bigint") -> Column:
-    return F.coalesce(c, F.lit(0).cast(dtype))

@@ -22,7 +22,7 @@ from tidewater.operators.clean import clean_batch
 from tidewater.operators.merge import merge_upsert, replace_groups
 from tidewater.plans.reports import cart_details, category_summary, user_summary
 from tidewater.plans.runlog import last_successful_run
-from tidewater.sources.feeds import read_feed, record_count, unwrap
+from tidewater.sources.feeds import read_feed, unwrap
 from tidewater.sources.landing import land_envelopes, read_landed
 from tidewater.specs import ENTITIES, REPORT_TABLES, RUN_LOG, EntitySpec
 from tidewater.tables import Warehouse
@@ -104,7 +104,7 @@ class Pipeline:
                 run.status = "EXTRACTED"
                 log_rows.append((spec.name, run_ts, run_ts, "EXTRACTED", run.records_seen, None))
             except Exception as exc:  # one entity failing leaves the others running
-                run.status, run.error = "FAILED", f"extract: {exc}"[:2000]
+                run.status, run.error = "FAILED", f"extract: {exc}"
                 log_rows.append((spec.name, run_ts, run_ts, "FAILED", 0, run.error))
             out.append(run)
         self.log(log_rows)
@@ -172,7 +172,7 @@ class Pipeline:
                 run.status = "SUCCESS"
                 log_rows.append((spec.name, run_ts, run_ts, "SUCCESS", run.rows_loaded, None))
             except Exception as exc:  # logged, and the other entities go on
-                run.status, run.error, run.rows_loaded = "FAILED", f"load: {exc}"[:2000], 0
+                run.status, run.error, run.rows_loaded = "FAILED", f"load: {exc}", 0
                 log_rows.append((spec.name, run_ts, run_ts, "FAILED", 0, run.error))
         self.log(log_rows)
         if reports:
@@ -225,7 +225,3 @@ def run_all_snapshots(spark: SparkSession, tables_dir: str, work_dir: str, upto:
             break
         pipe.run_snapshot(snapshot_feeds(spark, tables_dir, snapshot_id), snapshot_id, run_ts, reports=reports)
     return pipe
-
-
-def record_total(df: DataFrame, spec: EntitySpec) -> DataFrame:
-    return df.agg(F.sum(record_count(spec)))

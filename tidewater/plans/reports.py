@@ -9,13 +9,15 @@ aggregation instead of landing in one join partition.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.columns import cents, from_cents, line_cents
 from tidewater.plans.loaded_sql import LOADED_TABLES_CTE
 from tidewater.plans.state import entity_load, loaded_tables, table_rows
+from tidewater.session import new_work_dir
 from tidewater.specs import CARTS, PRODUCTS, USERS
+from tidewater.tables import Warehouse
 
 def _zero():
     return F.lit(0).cast("bigint")
@@ -153,7 +155,7 @@ def user_category_spend(users: DataFrame, products: DataFrame, carts: DataFrame)
     # line belongs to each distinct (product, category) once.
     product_cats = products.select("product_id", "category").distinct()
     per_cart = (
-        carts.join(known_users, "user_id", "left_semi")
+        carts.where(F.col("user_id").isNotNull())
         .groupBy("user_id", "product_id", "cart_id")
         .agg(
             F.sum(line_cents(F.col("price"), F.col("quantity"))).alias("value_cents"),
@@ -161,7 +163,8 @@ def user_category_spend(users: DataFrame, products: DataFrame, carts: DataFrame)
         )
     )
     joined = per_cart.join(product_cats, "product_id")
-    return (
+    # Lines are summed before they meet on the user, so that a user with very many is no hot key.
+    spend = (
         joined.groupBy("user_id", "category", "cart_id")
         .agg(F.sum("value_cents").alias("value_cents"), F.sum("items").alias("items"))
         .groupBy("user_id", "category")
@@ -171,6 +174,7 @@ def user_category_spend(users: DataFrame, products: DataFrame, carts: DataFrame)
             F.count(F.lit(1)).alias("carts"),
         )
     )
+    return spend.join(known_users, "user_id", "left_semi")
 
 
 def orphan_cart_lines(users: DataFrame, products: DataFrame, carts: DataFrame) -> DataFrame:
@@ -218,32 +222,47 @@ def hot_user_share(carts: DataFrame) -> DataFrame:
 # Jobs over the feed tables
 
 
+SPEND = CARTS.only("user_id", "total_cart_value", "quantity")
+SALES = CARTS.only("product_id", "price", "total_cart_value", "quantity")
+CATEGORIES = PRODUCTS.only("category")
+
+
+def _replaced(spark: SparkSession, name: str, report: DataFrame) -> DataFrame:
+    """Store a report as the next version of its table and read that back."""
+    tables = Warehouse(spark, new_work_dir(spark, name))
+    tables.replace(name, report)
+    return tables.read(name)
+
+
 def user_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = loaded_tables(spark, tables_dir, (USERS, CARTS))
-    return user_summary(table_rows(t["users"]), table_rows(t["carts"]))
+    t = loaded_tables(spark, tables_dir, (USERS.only("first_name", "age", "city"), SPEND))
+    report = user_summary(table_rows(t["users"]), table_rows(t["carts"]), sort=False)
+    return _replaced(spark, "user_summary", report).orderBy(F.desc("total_spent"), "user_id")
 
 
 def category_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = loaded_tables(spark, tables_dir, (PRODUCTS, CARTS))
-    return category_summary(table_rows(t["products"]), table_rows(t["carts"]))
+    t = loaded_tables(spark, tables_dir, (CATEGORIES, SALES))
+    report = category_summary(table_rows(t["products"]), table_rows(t["carts"]), sort=False)
+    return _replaced(spark, "category_summary", report).orderBy(F.desc("total_sales"), "category")
 
 
 def cart_details_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cart_details(table_rows(entity_load(spark, tables_dir, CARTS)))
+    lines = table_rows(entity_load(spark, tables_dir, CARTS.only(*CARTS.table_schema.names)))
+    return cart_details(_replaced(spark, "cart_details", cart_details(lines, sort=False)))
 
 
 def user_summary_corrected_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = loaded_tables(spark, tables_dir, (USERS, CARTS))
+    t = loaded_tables(spark, tables_dir, (USERS.only("first_name", "age", "city"), SPEND))
     return user_summary_corrected(table_rows(t["users"]), table_rows(t["carts"]))
 
 
 def category_sales_by_line_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = loaded_tables(spark, tables_dir, (PRODUCTS, CARTS))
+    t = loaded_tables(spark, tables_dir, (CATEGORIES, CARTS.only(*CARTS.table_schema.names)))
     return category_sales_by_line(table_rows(t["products"]), table_rows(t["carts"]))
 
 
 def user_category_spend_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = loaded_tables(spark, tables_dir)
+    t = loaded_tables(spark, tables_dir, (USERS.only("user_id"), CATEGORIES, CARTS.only("user_id", "product_id", "price", "quantity")))
     return user_category_spend(table_rows(t["users"]), table_rows(t["products"]), table_rows(t["carts"]))
 
 
@@ -264,13 +283,21 @@ def _snapshots(envelopes: DataFrame) -> DataFrame:
     return envelopes.select(F.col("snapshot_id").alias("k")).distinct()
 
 
+def _after_each(increments: DataFrame, key: str, snapshots: DataFrame, sums: list[str]) -> DataFrame:
+    """Running sums per key for every snapshot ``k`` from the key's first increment on."""
+    first = increments.groupBy(key).agg(F.min("k").alias("_first"))
+    grid = first.join(F.broadcast(snapshots), F.col("k") >= F.col("_first")).select(key, "k")  # snapshots: one row per load run
+    so_far = Window.partitionBy(key).orderBy("k").rowsBetween(Window.unboundedPreceding, 0)
+    joined = grid.alias("g").join(increments.alias("i"), F.expr(f"g.`{key}` <=> i.`{key}` and g.k = i.k"), "left")
+    return joined.select(f"g.{key}", "g.k", *[f"i.{c}" for c in sums]).withColumns({c: F.sum(c).over(so_far) for c in sums})
+
+
 def category_summary_per_snapshot(products: DataFrame, carts: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Category report after each load k, from rows loaded at or before k.
 
     ``products`` and ``carts`` carry the ``snapshot_id`` of the load that wrote
-    each row.  A joined line counts from the later of its two loads on; the
-    increments (one row per category and load) are spread over later
-    snapshots with a broadcast of the snapshot list, one row per load run.
+    each row.  A joined line counts from the later of its two loads on; a
+    running sum over the loads of each category gives the state after each.
     """
     line_part = carts.groupBy("product_id", "snapshot_id").agg(
         F.sum(cents(F.col("total_cart_value"))).alias("sales_cents"),
@@ -284,10 +311,12 @@ def category_summary_per_snapshot(products: DataFrame, carts: DataFrame, snapsho
         .groupBy("category", "from_snap")
         .agg(F.sum("sales_cents").alias("sales_cents"), F.sum("sales_odd").alias("sales_odd"), F.sum("items").alias("items"))
     )
-    spread = increments.join(F.broadcast(snapshots), F.col("from_snap") <= F.col("k"))
-    return spread.groupBy(F.col("k").alias("snapshot_id"), "category").agg(
-        _nan_aware(F.sum("sales_cents"), F.sum("sales_odd")).alias("total_sales"),
-        F.sum("items").alias("total_items_sold"),
+    states = _after_each(increments.withColumnRenamed("from_snap", "k"), "category", snapshots, ["sales_cents", "sales_odd", "items"])
+    return states.select(
+        F.col("k").alias("snapshot_id"),
+        "category",
+        _nan_aware(F.col("sales_cents"), F.col("sales_odd")).alias("total_sales"),
+        F.col("items").alias("total_items_sold"),
     )
 
 
@@ -295,7 +324,6 @@ def user_spend_per_snapshot(users: DataFrame, carts: DataFrame, snapshots: DataF
     """Per load k and per distinct user loaded at or before k: spend and items
     over the lines loaded at or before k, zero when none."""
     first_load = users.groupBy("user_id").agg(F.min("snapshot_id").alias("first_snap"))
-    grid = first_load.join(F.broadcast(snapshots), F.col("first_snap") <= F.col("k")).select("user_id", "k")
     inc = (
         carts.where(F.col("user_id").isNotNull())
         .groupBy("user_id", "snapshot_id")
@@ -305,12 +333,12 @@ def user_spend_per_snapshot(users: DataFrame, carts: DataFrame, snapshots: DataF
             F.sum("quantity").alias("items"),
         )
     )
-    running = (
-        inc.join(F.broadcast(snapshots), F.col("snapshot_id") <= F.col("k"))
-        .groupBy("user_id", "k")
-        .agg(F.sum("spent_cents").alias("spent_cents"), F.sum("spent_odd").alias("spent_odd"), F.sum("items").alias("items"))
-    )
-    return grid.join(running, ["user_id", "k"], "left").select(
+    sums = ["spent_cents", "spent_odd", "items"]
+    # A user's own load adds nothing but starts their rows.
+    start = first_load.select("user_id", F.col("first_snap").alias("snapshot_id"), *[F.lit(None).cast("long").alias(c) for c in sums])
+    steps = inc.unionByName(start).groupBy("user_id", F.col("snapshot_id").alias("k")).agg(*[F.sum(c).alias(c) for c in sums])
+    states = _after_each(steps, "user_id", snapshots, sums).join(first_load, "user_id").where("k >= first_snap")
+    return states.select(
         F.col("k").alias("snapshot_id"),
         "user_id",
         F.coalesce(_nan_aware(F.col("spent_cents"), F.col("spent_odd")), F.lit(0.0)).alias("total_spent"),

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.session import in_utc
 from tidewater.specs import ENTITIES, RUN_LOG
 
 SLOT_SECONDS = 6 * 3600  # the job runs every six hours, at 00:00, 06:00, 12:00 and 18:00 UTC
@@ -16,7 +17,7 @@ COLUMNS = RUN_LOG.fieldNames()
 
 
 def read_run_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spark.read.schema(RUN_LOG).parquet(f"{tables_dir}/run_log.parquet")
+    return in_utc(spark).read.schema(RUN_LOG).parquet(f"{tables_dir}/run_log.parquet")
 
 
 def entity_names(spark: SparkSession) -> DataFrame:

@@ -17,7 +17,7 @@ from tidewater.pipeline import RUN_LOG_TABLE, Pipeline, run_all_snapshots, snaps
 from tidewater.plans.state import loaded_tables, table_rows
 from tidewater.session import new_work_dir
 from tidewater.sources.feeds import record_count
-from tidewater.sources.landing import read_landed, read_raw_zone
+from tidewater.sources.landing import landed_batches, read_landed, read_raw_zone
 from tidewater.specs import CARTS, ENTITIES, PRODUCTS, REPORT_TABLES, USERS
 
 
@@ -64,7 +64,7 @@ def replay_snapshot_noop(spark: SparkSession, tables_dir: str) -> DataFrame:
     pipe = _pipeline(spark, tables_dir, "replay", reports=False)
     before = _table_counts(pipe)
     newest, _ = snapshot_plan(spark, tables_dir)[-1]
-    replay_ts = dt.datetime.now(dt.timezone.utc).replace(microsecond=0, tzinfo=None)
+    replay_ts = dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
     pipe.run_snapshot(snapshot_feeds(spark, tables_dir, newest), newest, replay_ts, reports=False)
     after = _table_counts(pipe)
     rows = [(n, before[n], after[n], after[n] - before[n]) for n in before]
@@ -76,16 +76,15 @@ def backfill(spark: SparkSession, raw_root: str, work_dir: str) -> Pipeline:
     batches are replayed in snapshot order into an empty warehouse."""
     pipe = Pipeline(spark, work_dir)
     pipe.setup()
-    zones = {spec.name: read_raw_zone(spark, raw_root, spec) for spec in ENTITIES}
-    snaps = sorted(
-        {int(r[0]) for spec in ENTITIES for r in zones[spec.name].select("snapshot_id").distinct().collect()}
-    )
-    for k in snaps:
-        for spec in ENTITIES:
-            landed = zones[spec.name].where(F.col("snapshot_id") == F.lit(k)).drop("load_kind", "batch")
-            run_ts = landed.agg(F.date_trunc("second", F.min("fetched_at"))).first()[0]
-            mark, batch = pipe.transform(spec, landed, run_ts)
-            pipe.load(spec, batch, mark)
+    landed = []
+    for i, spec in enumerate(ENTITIES):
+        for path in landed_batches(spark, raw_root, spec):
+            run_ts = read_landed(spark, path, spec).agg(F.date_trunc("second", F.min("fetched_at"))).first()[0]
+            if run_ts is not None:
+                landed.append((run_ts, i, path))
+    for run_ts, i, path in sorted(landed):
+        mark, batch = pipe.transform(ENTITIES[i], read_landed(spark, path, ENTITIES[i]), run_ts)
+        pipe.load(ENTITIES[i], batch, mark)
     pipe.refresh_reports()
     return pipe
 
@@ -165,7 +164,3 @@ def required_columns_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Nulls per required column of the three clean tables after the full load."""
     parts = [null_counts(table_rows(load), load.spec.table) for load in loaded_tables(spark, tables_dir).values()]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
-
-
-def landed_batch(spark: SparkSession, path: str, spec) -> DataFrame:
-    return read_landed(spark, path, spec)

@@ -6,6 +6,8 @@ then merged into the stored table.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -77,8 +79,8 @@ def merge_upsert_users_pair(spark: SparkSession, tables_dir: str) -> DataFrame:
     target = wh.read(USERS.table)
     try:
         wh.replace(USERS.table, merge_upsert(target, distinct_rows(newest), USERS.key))
-    except MergeConflict:
-        pass  # the merge is refused and the target keeps its previous version
+    except MergeConflict as conflict:
+        logging.getLogger(__name__).warning("merge refused, the target keeps its rows: %s", conflict)
     return wh.read(USERS.table)
 
 
@@ -101,7 +103,7 @@ def timestamp_lookback_increment(spark: SparkSession, tables_dir: str) -> DataFr
             recs = unwrap(read_feed(spark, tables_dir, spec).where(F.col("snapshot_id") == F.lit(k)), spec)
             if previous is not None:
                 since = F.lit(previous).cast("timestamp") - F.expr(f"INTERVAL {LOOKBACK_DAYS[spec.name]} DAYS")
-                recs = recs.where(F.col("r.updatedAt") > since)
+                recs = recs.where(F.coalesce(F.col("r.updatedAt") > since, F.lit(True)))
             newest = snapshot_latest(recs, spec)
             source = to_clean_rows(newest, spec, F.lit(run_ts).cast("timestamp"))
             target = wh.read(spec.table, spec.table_schema)

@@ -40,6 +40,12 @@ def apply_runtime_conf(spark: SparkSession) -> None:
             spark.conf.set(key, value)
 
 
+def in_utc(spark: SparkSession) -> SparkSession:
+    """The session, with instants shown and parsed in UTC as all feeds write them."""
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    return spark
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``, else the warehouse folder."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()

@@ -10,19 +10,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.session import in_utc
 from tidewater.specs import EntitySpec
 
 
 def read_feed(spark: SparkSession, tables_dir: str, spec: EntitySpec) -> DataFrame:
     """The entity's envelope table with its declared schema."""
-    return spark.read.schema(spec.envelope).parquet(f"{tables_dir}/{spec.feed_table}.parquet")
-
-
-def read_table(spark: SparkSession, tables_dir: str, name: str, schema=None) -> DataFrame:
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(f"{tables_dir}/{name}.parquet")
+    return in_utc(spark).read.schema(spec.envelope).parquet(f"{tables_dir}/{spec.feed_table}.parquet")
 
 
 def unwrap(envelopes: DataFrame, spec: EntitySpec, keep: tuple[str, ...] = ("snapshot_id", "page_id", "fetched_at")) -> DataFrame:
@@ -34,20 +28,3 @@ def unwrap(envelopes: DataFrame, spec: EntitySpec, keep: tuple[str, ...] = ("sna
 def record_count(spec: EntitySpec) -> Column:
     """Records in one envelope; a missing array counts 0."""
     return F.coalesce(F.size(F.col(spec.array)).cast("bigint"), F.lit(0).cast("bigint"))
-
-
-def snapshot_ids(envelopes: DataFrame) -> DataFrame:
-    """The distinct snapshots present in a feed (one row each)."""
-    return envelopes.select("snapshot_id").distinct()
-
-
-def snapshot_run_times(spark: SparkSession, tables_dir: str, specs) -> DataFrame:
-    """Run time of each snapshot: the earliest fetch over all given feeds,
-    truncated to the second.  One row per snapshot."""
-    parts = [read_feed(spark, tables_dir, s).select("snapshot_id", "fetched_at") for s in specs]
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
-    return union.groupBy("snapshot_id").agg(
-        F.date_trunc("second", F.min("fetched_at")).alias("run_ts")
-    )

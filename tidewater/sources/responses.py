@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidewater.session import in_utc
 from tidewater.specs import CART_LINE, CART_RECORD, ENTITIES, RAW_RESPONSES
 
 # Only the entity arrays are needed to count records; elements stay unparsed text.
@@ -23,17 +24,21 @@ _COUNT_SCHEMA = T.ArrayType(
 
 
 def read_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spark.read.schema(RAW_RESPONSES).parquet(f"{tables_dir}/raw_responses.parquet")
+    return in_utc(spark).read.schema(RAW_RESPONSES).parquet(f"{tables_dir}/raw_responses.parquet")
 
 
-def _wrapped(body: Column, schema: T.DataType) -> Column:
-    return F.from_json(F.concat(F.lit("["), body, F.lit("]")), schema)
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def body_is_object(body: Column) -> Column:
-    """True when the text is one complete JSON object (surrounding white space allowed)."""
-    parsed = _wrapped(body, _COUNT_SCHEMA)
-    return F.coalesce((F.size(parsed) == 1) & parsed.getItem(0).isNotNull(), F.lit(False))
+def _wrapped(body: Column, schema: T.DataType) -> Column:
+    """The body as the only element of an array, or null unless it is one complete value.
+
+    The parser ignores what follows a complete value, so the body must also
+    stand as a field that another one follows.
+    """
+    followed = F.from_json(F.concat(F.lit('{"body":'), body, F.lit(',"end":1}')), "body string, end int", STRICT)
+    alone = F.from_json(F.concat(F.lit("["), body, F.lit("]")), schema, STRICT)
+    return F.when(followed["end"] == 1, alone)
 
 
 def with_parse_status(responses: DataFrame) -> DataFrame:

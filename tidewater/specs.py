@@ -8,7 +8,7 @@ functions.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import types as T
 
@@ -150,6 +150,18 @@ RAW_RESPONSES = T.StructType(
 )
 
 
+def _pruned(record: T.StructType, paths: list[str]) -> T.StructType:
+    """The record with the given dotted fields only, also inside structs and arrays of structs."""
+    kept = []
+    for field in record:
+        below = [p.partition(".")[2] for p in paths if p.partition(".")[0] == field.name]
+        kind = field.dataType
+        if below and all(below):
+            kind = T.ArrayType(_pruned(kind.elementType, below)) if isinstance(kind, T.ArrayType) else _pruned(kind, below)
+        kept += [T.StructField(field.name, kind)] * bool(below)
+    return T.StructType(kept)
+
+
 @dataclass(frozen=True)
 class EntitySpec:
     """Declarative description of one feed and its clean table.
@@ -171,6 +183,14 @@ class EntitySpec:
     price_rule: bool = False
     explode: str | None = None
 
+    def only(self, *names: str) -> EntitySpec:
+        """The spec limited to some clean columns, so that a scan reads the fields these and the load rule need."""
+        columns = tuple(c for c in self.columns if c[0] in {*names, self.key})
+        paths = [f"{self.explode}.{p[5:]}" if p.startswith("line.") else p for _, p in columns] + ["id"]
+        paths += ["price"] * self.price_rule + [f"{self.explode}.id"] * bool(self.explode)
+        table = T.StructType([f for f in self.table_schema if f.name in {"load_timestamp", *(c for c, _ in columns)}])
+        return replace(self, columns=columns, record=_pruned(self.record, paths), table_schema=table)
+
     @property
     def envelope(self) -> T.StructType:
         return envelope_schema(self.array, self.record)
@@ -239,10 +259,3 @@ CARTS = EntitySpec(
 ENTITIES: tuple[EntitySpec, ...] = (USERS, PRODUCTS, CARTS)
 
 REPORT_TABLES = ("user_summary", "category_summary", "cart_details")
-
-
-def spec_for(name: str) -> EntitySpec:
-    for spec in ENTITIES:
-        if name in (spec.name, spec.table, spec.feed_table):
-            return spec
-    raise ValueError(f"unknown entity or table: {name!r}")

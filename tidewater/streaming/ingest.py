@@ -1,15 +1,14 @@
 """Recurring ingest with Structured Streaming.
 
-The stream reads the raw zone itself: every landed batch is a folder of JSON
-lines, and the file source picks up the files of each committed landing.  A
-micro-batch may hold several snapshots and several entities; ``foreachBatch``
-applies them in snapshot order (all pages of a snapshot together), loads each
-entity through the same mark, staging and upsert steps as the batch job, and
-rebuilds the reports once per micro-batch.
-
-Exactly-once: the file source records processed files in the checkpoint, and
-a micro-batch replayed after a failure is harmless because the mark comes
-from the stored table, so records already loaded are at or below it.
+The stream follows the announcements of complete batches in the raw zone.
+``foreachBatch`` reads each announced folder once and as a whole, applies the
+folders in the order of their fetch time, loads each entity through the same
+mark, staging and upsert steps as the batch job, and rebuilds the reports once
+per micro-batch.
+
+The checkpoint records which announcements were taken.  A micro-batch that is
+replayed after a failure changes nothing, because the mark comes from the
+stored table and a batch counts in it wholly or not at all.
 """
 
 from __future__ import annotations
@@ -19,48 +18,36 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidewater.pipeline import Pipeline, snapshot_feeds, snapshot_plan
-from tidewater.sources.landing import JSON_OPTIONS, land_envelopes
+from tidewater.sources.landing import land_envelopes, read_landed
 from tidewater.specs import ENTITIES
 
-ENTITY_FROM_PATH = r"/([A-Za-z_]+)/load_kind=[^/]+/batch=[^/]+/[^/]+$"
+PUBLISHED = "data_type string, path string"
 
 
 def raw_zone_stream(spark: SparkSession, raw_root: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Landed envelopes as a stream of (data_type, value) text rows."""
-    reader = spark.readStream.format("text")
+    """Complete landed batches as a stream of (data_type, path)."""
+    reader = spark.readStream.schema(PUBLISHED)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    lines = reader.load(f"{raw_root}/*/load_kind=*/batch=*")
-    return lines.select(
-        F.regexp_extract(F.col("_metadata.file_path"), ENTITY_FROM_PATH, 1).alias("data_type"), "value"
-    )
+    return reader.json(f"{raw_root}/published")
 
 
 def apply_micro_batch(pipe: Pipeline, batch: DataFrame, reports: bool = True) -> None:
-    """Load one micro-batch: snapshots in order, entities in spec order."""
-    parsed = {
-        spec.name: batch.where(F.col("data_type") == F.lit(spec.name))
-        .select(F.from_json("value", spec.envelope, {"mode": "FAILFAST", **JSON_OPTIONS}).alias("e"))
-        .select("e.*")
-        for spec in ENTITIES
-    }
-    present = (
-        batch.select("data_type", F.get_json_object("value", "$.snapshot_id").cast("bigint").alias("snapshot_id"))
-        .distinct()
-        .collect()
-    )
-    snapshots = sorted({int(r["snapshot_id"]) for r in present if r["snapshot_id"] is not None})
+    """Load the announced batches, oldest fetch first, entities in spec order."""
+    specs, landed = {spec.name: (i, spec) for i, spec in enumerate(ENTITIES)}, []
+    for row in batch.distinct().collect():  # one row per landed folder
+        order, spec = specs[row["data_type"]]
+        envelopes = read_landed(pipe.spark, row["path"], spec)
+        run_ts = envelopes.agg(F.date_trunc("second", F.min("fetched_at"))).first()[0]
+        if run_ts is not None:
+            landed.append((run_ts, order, envelopes))
     pipe.setup()
-    for k in snapshots:
-        for spec in ENTITIES:
-            envelopes = parsed[spec.name].where(F.col("snapshot_id") == F.lit(k))
-            run_ts = envelopes.agg(F.date_trunc("second", F.min("fetched_at"))).first()[0]
-            if run_ts is None:
-                continue
-            mark, clean = pipe.transform(spec, envelopes, run_ts)
-            rows = pipe.load(spec, clean, mark)
-            pipe.log([(spec.name, run_ts, run_ts, "SUCCESS", rows, None)])
-    if reports and snapshots:
+    for run_ts, order, envelopes in sorted(landed, key=lambda x: x[:2]):
+        spec = ENTITIES[order]
+        mark, clean = pipe.transform(spec, envelopes, run_ts)
+        rows = pipe.load(spec, clean, mark)
+        pipe.log([(spec.name, run_ts, run_ts, "SUCCESS", rows, None)])
+    if reports and landed:
         pipe.refresh_reports()
 
 

@@ -100,21 +100,26 @@ def streaming_run_log_status_counts(spark: SparkSession, tables_dir: str) -> Dat
 
 def streaming_response_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Responses as a stream: bad ones appended to a quarantine table, good
-    ones counted; per-batch tallies are appended and summed at the end."""
+    ones counted; per-batch tallies are appended and summed at the end.  A
+    replayed micro-batch finds its parts complete and adds nothing."""
     work = new_work_dir(spark, "responses-stream")
     wh = Warehouse(spark, f"{work}/warehouse")
     stream = spark.readStream.schema(RAW_RESPONSES).parquet(_table_glob(tables_dir, "raw_responses"))
 
-    def handle(batch: DataFrame, _id: int) -> None:
+    def put(name: str, batch_id: int, rows: DataFrame) -> None:
+        wh.ensure(name, rows.schema)
+        wh.append(name, rows, f"batch{batch_id}")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
         status = with_parse_status(batch).persist()
         try:
-            wh.append("quarantine", status.where(~F.col("ok")).select(*RAW_RESPONSES.fieldNames(), "reason"))
+            put("quarantine", batch_id, status.where(~F.col("ok")).select(*RAW_RESPONSES.fieldNames(), "reason"))
             tallies = status.groupBy("data_type").agg(
                 F.count(F.when(F.col("ok"), 1)).alias("ok_responses"),
                 F.count(F.when(~F.col("ok"), 1)).alias("quarantined"),
                 F.coalesce(F.sum(F.when(F.col("ok"), F.col("record_count"))), F.lit(0).cast("bigint")).alias("records"),
             )
-            wh.append("response_tallies", tallies)
+            put("response_tallies", batch_id, tallies)
         finally:
             status.unpersist()
 

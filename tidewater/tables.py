@@ -4,8 +4,9 @@ Plain Parquet has no MERGE and no atomic replace, and overwriting a folder
 that the same plan reads destroys it.  So a table is a folder of versions
 ``v000001``, ``v000002``, ...; a replace writes the next version in full and
 readers take the newest one that holds Spark's ``_SUCCESS`` marker.  A failed
-write therefore leaves the previous version readable.  Appends add files to
-the newest version.  Old versions are kept; pruning them is an operations
+write therefore leaves the previous version readable.  An append to a version
+is a folder beside it, ``v000002-<name>``, that counts once it is complete, so
+rows of a killed append are never seen.  Old versions are kept; pruning them is an operations
 task, not something a load does.
 
 File-system calls go through Hadoop's FileSystem API, so any URI the cluster
@@ -14,6 +15,7 @@ can reach (HDFS, object stores, shared mounts) works.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -62,9 +64,15 @@ class Warehouse:
     def _version_path(self, name: str, version: int) -> str:
         return f"{self.path(name)}/{VERSION_PREFIX}{version:06d}"
 
-    def current_path(self, name: str) -> str | None:
+    def current_paths(self, name: str) -> list[str]:
+        """The newest complete version and the complete appends to it."""
         vs = self.versions(name)
-        return self._version_path(name, vs[-1]) if vs else None
+        if not vs:
+            return []
+        newest = self._version_path(name, vs[-1])
+        p, fs = self._fs(self.path(name))
+        beside = sorted(s.getPath().toString() for s in fs.listStatus(p) if s.getPath().getName().startswith(f"{newest.rsplit('/', 1)[1]}-"))
+        return [newest, *(path for path in beside if self._exists(f"{path}/_SUCCESS"))]
 
     def _next_path(self, name: str) -> str:
         p, fs = self._fs(self.path(name))
@@ -82,13 +90,13 @@ class Warehouse:
         return bool(self.versions(name))
 
     def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
-        path = self.current_path(name)
-        if path is None:
+        paths = self.current_paths(name)
+        if not paths:
             raise TableMissing(name)
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
-        return reader.parquet(path)
+        return reader.parquet(*paths)
 
     def ensure(self, name: str, schema: T.StructType) -> bool:
         """Create an empty table when it has no version; True when created."""
@@ -106,13 +114,22 @@ class Warehouse:
         df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(self._next_path(name))
         return int(obs.get["rows"])
 
-    def append(self, name: str, df: DataFrame) -> int:
-        """Add rows to the newest version (a first version when none)."""
-        path = self.current_path(name)
-        if path is None:
+    def append(self, name: str, df: DataFrame, part: str | None = None) -> int:
+        """Add rows to the newest version (a first version when none).
+
+        A ``part`` that is complete already is left as it is, so a repeated
+        append with the same name adds nothing.
+        """
+        paths = self.current_paths(name)
+        if not paths:
             return self.replace(name, df)
+        target = f"{paths[0]}-{part or uuid.uuid4().hex}"
+        while part and self._exists(target):
+            if self._exists(f"{target}/_SUCCESS"):
+                return 0
+            target += "+"  # what a killed append left behind stays unseen
         obs = Observation(f"append_{name}")
-        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("append").parquet(path)
+        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(target)
         return int(obs.get["rows"])
 
     def count(self, name: str) -> int:
