@@ -10,10 +10,11 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
-from functools import partial
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,15 +23,15 @@ from tidewater.llm.shared import split_words, stash, text_slices
 
 LENGTH = 4096
 END = 1
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_200_000
 PIECES_PER_TASK = 100_000
 
 
 class WordTokenizer:
     """Token ids of whole texts, looked up word by word.
 
-    For a tokenizer that never joins characters across white space: each
-    distinct word is encoded once.
+    For a tokenizer that folds case and never joins characters across white
+    space, or letters with punctuation: each distinct word is encoded once.
     """
 
     def __init__(self, path: str):
@@ -46,6 +47,8 @@ class WordTokenizer:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, an end mark after each, and where each text's begin."""
+        # Letters and a full stop or comma after them never share a token, and case doesn't count.
+        texts = pc.replace_substring_regex(pc.ascii_lower(pc.fill_null(texts, "")), r"([a-z])([.,])", r"\1 \2")
         words, starts = split_words(texts)
         if len(self.known) > CACHED_WORDS:
             self._forget()
@@ -66,8 +69,14 @@ class WordTokenizer:
         return np.insert(ids, ends[1:], END), ends + np.arange(len(ends))
 
 
+@lru_cache(maxsize=1)
+def word_tokenizer(path: str) -> WordTokenizer:
+    """One per worker process, so that later tasks know the words of earlier ones."""
+    return WordTokenizer(path)
+
+
 def _cut(batches: Iterator[pa.RecordBatch], path: str, length: int) -> Iterator[pa.RecordBatch]:
-    tokenizer = WordTokenizer(path)
+    tokenizer = word_tokenizer(path)
     names = ["doc_id", "piece", "start", "length", "ids_crc32"]
     for batch in batches:
         for part in text_slices(batch, "text", 8 << 20):

@@ -26,8 +26,8 @@ from tidewater.llm.shared import stash, text_slices
 
 # Magic number of the skippable frame that holds an archive's dictionary.
 DICTIONARY_FRAME = 0x184D2A5D
-DICTIONARY_BYTES = 64 << 10
-SAMPLE_BYTES = 4 << 20
+DICTIONARY_BYTES = 32 << 10
+SAMPLE_BYTES = 1 << 20
 ARCHIVE_BYTES = 32 << 20
 LEAST_REVISIT_BYTES = 1000
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
