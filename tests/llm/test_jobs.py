@@ -106,9 +106,12 @@ def test_mix_meets_its_targets(spark, tables):
     assert sum({source[r["doc_id"]]: r["target"] for r in rows}.values()) == pytest.approx(1.5 * sum(sizes.values()))
 
 
-def test_repeated_passages_go(spark, tables):
+@pytest.mark.parametrize("parts", [1, 7])
+def test_repeated_passages_go(spark, tables, parts):
     docs = sorted(rows_of(tables, "documents"), key=lambda d: d["doc_id"])
-    found = {r["doc_id"]: tuple(r)[1:] for r in substrings.without_repeats(spark, tables).collect()}
+    spread = spark.read.parquet(f"{tables}/documents.parquet").repartition(parts)
+    kept = substrings.remove_repeats(spread).select("doc_id", "n_words", "n_removed", "kept_sha256")
+    found = {r["doc_id"]: tuple(r)[1:] for r in kept.collect()}
     assert len(found) == len(docs)
     seen = set()
     for doc in docs:

@@ -84,7 +84,8 @@ def mix_sources(docs: DataFrame, weigh: Callable[[list[str | None]], list[float]
 def repeat_documents(docs: DataFrame, weigh: Callable[[list[str | None]], list[float]]) -> DataFrame:
     """The mixed corpus: a row for every copy, cut to its first words where a copy is partial.
 
-    Documents without words are kept once.
+    Documents without words are kept once.  Columns of ``docs`` named like
+    those that the mix adds are left out.
     """
     mixed = mix_sources(docs, weigh)
     whole = F.array_repeat("size", F.greatest("copies", F.when(F.col("size") == 0, 1).otherwise(0)))

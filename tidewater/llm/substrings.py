@@ -97,7 +97,8 @@ def _repeated(table: pa.Table, groups: int) -> pa.Table:
         order = np.argsort(keys)
         same = keys[order][1:] == keys[order][:-1]
         shared = np.zeros(len(keys), bool)
-        shared[1:], shared[:-1] = same, shared[:-1] | same
+        shared[1:] = same
+        shared[:-1] |= same
         order = order[shared]
         order = order[np.lexsort((ids[order], keys[order]))]
         new = np.ones(len(order), bool)
