@@ -157,7 +157,9 @@ def test_secrets(spark, tables):
         assert set(filter(None, listed.split(","))) <= set(r["spans"].split(","))
 
 
-def test_similar_vectors(spark, tables):
+@pytest.mark.parametrize("shard_rows", [16_384, 60])
+def test_similar_vectors(spark, tables, monkeypatch, shard_rows):
+    monkeypatch.setattr(topk, "SHARD_ROWS", shard_rows)
     rows = [(r["vec_id"], np.floor(256 * np.array(r["embedding"], float)).astype(int)) for r in rows_of(tables, "embeddings") if r["embedding"]]
     ids, matrix = np.array([i for i, _ in rows]), np.array([v for _, v in rows])
     expected = []
@@ -179,7 +181,9 @@ def test_archives_round_trip(spark, tables):
         assert found[page_id] == (len(html), hashlib.sha1(html).hexdigest(), *expected)
 
 
-def test_packing(spark, tables):
+@pytest.mark.parametrize("pieces_per_task", [100_000, 40])
+def test_packing(spark, tables, monkeypatch, pieces_per_task):
+    monkeypatch.setattr(packing, "PIECES_PER_TASK", pieces_per_task)
     import os
 
     from tokenizers import Tokenizer
