@@ -1,13 +1,13 @@
 """Column functions built from Spark's built-in expressions (no Python UDFs)."""
 
 from tidewater.functions.columns import (
+    as_double,
     batch_label,
+    exact,
     field,
     flatten_struct,
-    cents,
-    from_cents,
-    line_cents,
+    line_amount,
     price_passes,
 )
 
-__all__ = ["batch_label", "field", "flatten_struct", "cents", "from_cents", "line_cents", "price_passes"]
+__all__ = ["as_double", "batch_label", "exact", "field", "flatten_struct", "line_amount", "price_passes"]

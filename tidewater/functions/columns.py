@@ -8,9 +8,8 @@ from pyspark.sql import types as T
 
 from tidewater.specs import PRICE_THRESHOLD
 
-# Money is stored as double but summed in whole cents as 64-bit integers: the
-# feed's amounts are cents, and an integer sum is exact and independent of
-# partitioning, so reports are reproducible at any scale and stay in codegen.
+# Money is stored as double but summed as decimals: the sum is exact and does
+# not depend on how rows are partitioned.
 
 
 def field(base: str | Column, path: str) -> Column:
@@ -52,18 +51,18 @@ def _finite(c: Column) -> Column:
     return ~F.isnan(c) & (F.abs(c) != F.lit(float("inf")))
 
 
-def cents(c: Column) -> Column:
-    """A finite double amount as whole cents (bigint); NaN and infinities give null."""
-    return F.when(_finite(c), F.round(c * F.lit(100.0))).cast("bigint")
+def exact(c: Column) -> Column:
+    """A finite double amount as a decimal; NaN and infinities give null."""
+    return F.when(_finite(c), c.try_cast("decimal(22,6)"))
 
 
-def from_cents(c: Column) -> Column:
-    return (c.cast("double") / F.lit(100.0)).cast("double")
+def as_double(c: Column) -> Column:
+    return c.cast("double")
 
 
-def line_cents(price: Column, quantity: Column) -> Column:
-    """price * quantity in cents, a null price counting 0."""
-    return F.coalesce(cents(price), F.lit(0).cast("bigint")) * F.coalesce(quantity, F.lit(0).cast("bigint"))
+def line_amount(price: Column, quantity: Column) -> Column:
+    """price * quantity as a decimal; a null price or quantity counts 0."""
+    return F.coalesce(exact(price) * quantity, F.lit(0).cast("decimal(38,6)"))
 
 
 def batch_label(run_ts: Column, is_first_run: Column) -> Column:

@@ -11,9 +11,10 @@ mark is taken from the stored target.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.columns import batch_label
@@ -55,6 +56,8 @@ class Pipeline:
     strict: bool = False
     runs: list[EntityRun] = field(default_factory=list)
     reports: list[dict] = field(default_factory=list)
+    entities: tuple[EntitySpec, ...] = ENTITIES
+    null_counts: dict[str, dict[str, int]] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         self.wh = Warehouse(self.spark, f"{self.work_dir}/warehouse")
@@ -65,7 +68,7 @@ class Pipeline:
     def setup(self) -> None:
         """Create missing tables; existing ones are untouched."""
         self.wh.ensure(RUN_LOG_TABLE, RUN_LOG)
-        for spec in ENTITIES:
+        for spec in self.entities:
             self.wh.ensure(spec.table, spec.table_schema)
             self.wh.ensure(spec.staging_table, spec.table_schema)
 
@@ -77,7 +80,7 @@ class Pipeline:
             self.wh.append(RUN_LOG_TABLE, self.spark.createDataFrame(rows, RUN_LOG))
 
     def first_run_flags(self) -> dict[str, bool]:
-        entities = self.spark.createDataFrame([(s.name,) for s in ENTITIES], "data_type string")
+        entities = self.spark.createDataFrame([(s.name,) for s in self.entities], "data_type string")
         rows = last_successful_run(self.wh.read(RUN_LOG_TABLE), entities).collect()
         return {r["data_type"]: bool(r["is_first_run"]) for r in rows}
 
@@ -92,7 +95,7 @@ class Pipeline:
             batch_label(F.lit(run_ts).cast("timestamp"), F.lit(False)).alias("later"),
         ).first()
         out, log_rows = [], []
-        for spec in ENTITIES:
+        for spec in self.entities:
             run = EntityRun(snapshot_id, spec.name, is_first_run=flags.get(spec.name, True))
             run.batch_label = labels["first"] if run.is_first_run else labels["later"]
             kind = "baseline" if run.is_first_run else "incremental"
@@ -116,6 +119,16 @@ class Pipeline:
         records = unwrap(landed, spec)
         return mark, clean_batch(records, spec, F.lit(mark), F.lit(run_ts).cast("timestamp"))
 
+    def store(self, spec: EntitySpec, name: str, batch: DataFrame) -> int:
+        """Replace a table by a batch, count the nulls of its required columns
+        in the same pass, and warn of them."""
+        nulls = Observation(f"nulls_{name}")
+        rows = self.wh.replace(name, batch.observe(nulls, *[F.count_if(F.col(c).isNull()).alias(c) for c in batch.columns]))
+        self.null_counts[spec.name] = {c: int(n) for c, n in nulls.get.items()}
+        if any(self.null_counts[spec.name].values()):
+            logging.getLogger(__name__).warning("nulls in required columns of %s: %s", spec.table, self.null_counts[spec.name])
+        return rows
+
     def load(self, spec: EntitySpec, batch: DataFrame, mark: int) -> int:
         """Empty batch: nothing.  Empty target: overwrite it.  Otherwise stage
         the batch and upsert it on the key; when every staged key is above the
@@ -126,8 +139,8 @@ class Pipeline:
             # A null in any required column aborts the write; the old version stays.
             batch = enforce_required(batch)
         if self.wh.is_empty(spec.table):
-            return self.wh.replace(spec.table, batch)
-        staged = self.wh.replace(spec.staging_table, batch)
+            return self.store(spec, spec.table, batch)
+        staged = self.store(spec, spec.staging_table, batch)
         source = self.wh.read(spec.staging_table, spec.table_schema)
         low = source.agg(F.min(spec.key)).first()[0]
         if low is not None and low > mark:
@@ -162,7 +175,7 @@ class Pipeline:
         self.setup()
         runs = self.extract(feeds, snapshot_id, run_ts)
         log_rows = []
-        for run, spec in zip(runs, ENTITIES):
+        for run, spec in zip(runs, self.entities):
             if run.status == "FAILED":
                 continue
             try:
@@ -218,8 +231,9 @@ def snapshot_feeds(spark: SparkSession, tables_dir: str, snapshot_id: int) -> di
     }
 
 
-def run_all_snapshots(spark: SparkSession, tables_dir: str, work_dir: str, upto: int | None = None, reports: bool = True) -> Pipeline:
-    pipe = Pipeline(spark, work_dir)
+def run_all_snapshots(spark: SparkSession, tables_dir: str, work_dir: str, upto: int | None = None, reports: bool = True, entities: tuple[EntitySpec, ...] = ENTITIES) -> Pipeline:
+    """Run the job for every snapshot in order; reports need all entities."""
+    pipe = Pipeline(spark, work_dir, entities=entities)
     for snapshot_id, run_ts in snapshot_plan(spark, tables_dir):
         if upto is not None and snapshot_id > upto:
             break

@@ -4,7 +4,7 @@ incremental load, over views named after the feed tables.
 Each report's reference SQL starts with ``LOADED_TABLES_CTE`` and selects from
 its ``users_table``, ``products_table`` and ``carts_table``; each carries a
 ``snapshot_id`` column saying which load wrote the row.  Money is summed as
-DECIMAL(18,2) so the result is exact.
+DECIMAL(18,6) so the result is exact.
 """
 
 LOADED_TABLES_CTE = """

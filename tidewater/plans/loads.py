@@ -324,18 +324,16 @@ def _newest_distinct_carts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cart_total_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct carts of the newest snapshot whose total differs from the sum
-    of their lines (computed per record, in cents, without exploding)."""
+    of their lines (computed per record, without exploding)."""
     carts = _newest_distinct_carts(spark, tables_dir).where(F.size("r.products") > 0)
     line_sum = F.aggregate(
-        F.col("r.products"), _zero(),
-        lambda acc, x: acc
-        + F.coalesce(F.round(x.getField("price") * F.lit(100.0)).cast("bigint"), _zero())
-        * F.coalesce(x.getField("quantity"), _zero()),
+        F.col("r.products"), F.lit(0.0),
+        lambda acc, x: acc + F.coalesce(x.getField("price"), F.lit(0.0)) * F.coalesce(x.getField("quantity"), _zero()),
     )
     out = carts.select(
         F.col("r.id").alias("cart_id"),
         F.col("r.total").alias("total"),
-        (line_sum.cast("double") / F.lit(100.0)).alias("line_sum"),
+        line_sum.alias("line_sum"),
         F.size("r.products").cast("bigint").alias("lines"),
     )
     return out.where(F.abs(F.col("total") - F.col("line_sum")) > F.lit(0.005))
@@ -591,7 +589,7 @@ WITH c AS (SELECT DISTINCT r FROM (SELECT unnest(carts) AS r FROM cart_feed
                                     WHERE snapshot_id = (SELECT max(snapshot_id) FROM cart_feed))),
 s AS (
   SELECT r.id AS cart_id, r.total AS total, len(r.products)::BIGINT AS lines,
-         (SELECT sum(coalesce(l.price::DECIMAL(18,2), 0) * coalesce(l.quantity, 0)) FROM (SELECT unnest(r.products) AS l))::DOUBLE AS line_sum
+         (SELECT sum(coalesce(l.price::DECIMAL(18,6), 0) * coalesce(l.quantity, 0)) FROM (SELECT unnest(r.products) AS l))::DOUBLE AS line_sum
   FROM c WHERE len(r.products) > 0)
 SELECT cart_id, total, line_sum, lines FROM s WHERE abs(total - line_sum) > 0.005
 """

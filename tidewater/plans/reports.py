@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidewater.functions.columns import cents, from_cents, line_cents
+from tidewater.functions.columns import exact, as_double, line_amount
 from tidewater.plans.loaded_sql import LOADED_TABLES_CTE
 from tidewater.plans.state import entity_load, loaded_tables, table_rows
 from tidewater.session import new_work_dir
@@ -23,10 +23,10 @@ def _zero():
     return F.lit(0).cast("bigint")
 
 
-def _nan_aware(cents_sum: Column, odd_sum: Column) -> Column:
-    """Combine an exact cent sum with the sum of non-finite inputs."""
-    exact = from_cents(cents_sum)
-    return F.when(odd_sum.isNull(), exact).otherwise(odd_sum + F.coalesce(exact, F.lit(0.0)))
+def _nan_aware(exact_sum: Column, odd_sum: Column) -> Column:
+    """Combine an exact sum with the sum of non-finite inputs."""
+    total = as_double(exact_sum)
+    return F.when(odd_sum.isNull(), total).otherwise(odd_sum + F.coalesce(total, F.lit(0.0)))
 
 
 def _odd(c: Column) -> Column:
@@ -38,12 +38,12 @@ def _odd(c: Column) -> Column:
 
 
 def user_totals(carts: DataFrame) -> DataFrame:
-    """Per user: cart totals summed once per line (cents), quantities summed."""
+    """Per user: cart totals summed once per line, quantities summed."""
     return (
         carts.where(F.col("user_id").isNotNull())
         .groupBy("user_id")
         .agg(
-            F.sum(cents(F.col("total_cart_value"))).alias("spent_cents"),
+            F.sum(exact(F.col("total_cart_value"))).alias("spent_exact"),
             F.sum(_odd(F.col("total_cart_value"))).alias("spent_odd"),
             F.sum("quantity").alias("items"),
         )
@@ -53,17 +53,21 @@ def user_totals(carts: DataFrame) -> DataFrame:
 def user_summary(users: DataFrame, carts: DataFrame, sort: bool = True) -> DataFrame:
     """One row per users_table row: total_spent (each line counts its cart's
     whole total), total_items, zero-filled; highest spend first, ties by id."""
-    totals = user_totals(carts)
-    out = users.join(totals, "user_id", "left").select(
+    out = from_line_totals(users, user_totals(carts))
+    return out.orderBy(F.desc("total_spent"), "user_id") if sort else out
+
+
+def from_line_totals(users: DataFrame, totals: DataFrame) -> DataFrame:
+    """The columns of user_summary from sums per user."""
+    return users.join(totals, "user_id", "left").select(
         "user_id",
         "first_name",
-        F.coalesce(_nan_aware(F.col("spent_cents"), F.col("spent_odd")), F.lit(0.0)).alias("total_spent"),
+        F.coalesce(_nan_aware(F.col("spent_exact"), F.col("spent_odd")), F.lit(0.0)).alias("total_spent"),
         F.coalesce(F.col("items"), _zero()).alias("total_items"),
         "age",
         "city",
         F.col("load_timestamp").alias("last_updated"),
     )
-    return out.orderBy(F.desc("total_spent"), "user_id") if sort else out
 
 
 def user_summary_corrected(users: DataFrame, carts: DataFrame) -> DataFrame:
@@ -74,14 +78,14 @@ def user_summary_corrected(users: DataFrame, carts: DataFrame) -> DataFrame:
         .agg(F.max("total_cart_value").alias("total"), F.sum("quantity").alias("items"))
     )
     totals = per_cart.groupBy("user_id").agg(
-        F.sum(cents(F.col("total"))).alias("spent_cents"),
+        F.sum(exact(F.col("total"))).alias("spent_exact"),
         F.sum(_odd(F.col("total"))).alias("spent_odd"),
         F.sum("items").alias("items"),
     )
     return users.join(totals, "user_id", "left").select(
         "user_id",
         "first_name",
-        F.coalesce(_nan_aware(F.col("spent_cents"), F.col("spent_odd")), F.lit(0.0)).alias("total_spent"),
+        F.coalesce(_nan_aware(F.col("spent_exact"), F.col("spent_odd")), F.lit(0.0)).alias("total_spent"),
         F.coalesce(F.col("items"), _zero()).alias("total_items"),
         "age",
         "city",
@@ -95,9 +99,10 @@ def user_summary_corrected(users: DataFrame, carts: DataFrame) -> DataFrame:
 def product_totals(carts: DataFrame) -> DataFrame:
     """Per product id: whole-cart totals per line, line values and quantities."""
     return carts.groupBy("product_id").agg(
-        F.sum(cents(F.col("total_cart_value"))).alias("sales_cents"),
+        F.sum(exact(F.col("total_cart_value"))).alias("sales_exact"),
         F.sum(_odd(F.col("total_cart_value"))).alias("sales_odd"),
-        F.sum(line_cents(F.col("price"), F.col("quantity"))).alias("line_cents"),
+        F.sum(line_amount(F.col("price"), F.col("quantity"))).alias("line_exact"),
+        F.sum(_odd(F.col("price") * F.col("quantity"))).alias("line_odd"),
         F.sum("quantity").alias("items"),
     )
 
@@ -114,7 +119,7 @@ def category_summary(products: DataFrame, carts: DataFrame, now: Column | None =
         _category_join(products, carts)
         .groupBy("category")
         .agg(
-            _nan_aware(F.sum("sales_cents"), F.sum("sales_odd")).alias("total_sales"),
+            _nan_aware(F.sum("sales_exact"), F.sum("sales_odd")).alias("total_sales"),
             F.sum("items").alias("total_items_sold"),
         )
         .withColumn("last_updated", now if now is not None else F.current_timestamp())
@@ -122,13 +127,30 @@ def category_summary(products: DataFrame, carts: DataFrame, now: Column | None =
     return out.orderBy(F.desc("total_sales"), "category") if sort else out
 
 
+def category_summary_normalised(summary: DataFrame) -> DataFrame:
+    """The category report with spellings that differ in case or outer white space added up.
+
+    Case folds character by character, so texts keep their length.
+    """
+
+    def simple_fold(text: str) -> str:
+        folded = ((c, c.casefold(), c.lower()) for c in text)
+        return "".join(full if len(full) == 1 else low if len(low) == 1 else c for c, full, low in folded)
+
+    fold = F.pandas_udf(lambda texts: texts.map(simple_fold, na_action="ignore"), "string")
+    trimmed = F.regexp_replace("category", r"^\p{IsWhite_Space}+|\p{IsWhite_Space}+\z", "")
+    return summary.groupBy(fold(trimmed).alias("category")).agg(
+        F.sum("total_sales").alias("total_sales"), F.sum("total_items_sold").alias("total_items_sold"), F.max("last_updated").alias("last_updated")
+    )
+
+
 def category_sales_by_line(products: DataFrame, carts: DataFrame) -> DataFrame:
     """Per category: sum of each joined line's price * quantity (null price 0)."""
     return (
         _category_join(products, carts)
         .groupBy("category")
         .agg(
-            from_cents(F.sum("line_cents")).alias("total_sales"),
+            _nan_aware(F.sum("line_exact"), F.sum("line_odd")).alias("total_sales"),
             F.sum("items").alias("total_items_sold"),
         )
     )
@@ -158,7 +180,8 @@ def user_category_spend(users: DataFrame, products: DataFrame, carts: DataFrame)
         carts.where(F.col("user_id").isNotNull())
         .groupBy("user_id", "product_id", "cart_id")
         .agg(
-            F.sum(line_cents(F.col("price"), F.col("quantity"))).alias("value_cents"),
+            F.sum(line_amount(F.col("price"), F.col("quantity"))).alias("value_exact"),
+            F.sum(_odd(F.col("price") * F.col("quantity"))).alias("value_odd"),
             F.sum("quantity").alias("items"),
         )
     )
@@ -166,10 +189,10 @@ def user_category_spend(users: DataFrame, products: DataFrame, carts: DataFrame)
     # Lines are summed before they meet on the user, so that a user with very many is no hot key.
     spend = (
         joined.groupBy("user_id", "category", "cart_id")
-        .agg(F.sum("value_cents").alias("value_cents"), F.sum("items").alias("items"))
+        .agg(*[F.sum(c).alias(c) for c in ("value_exact", "value_odd", "items")])
         .groupBy("user_id", "category")
         .agg(
-            from_cents(F.sum("value_cents")).alias("line_value"),
+            _nan_aware(F.sum("value_exact"), F.sum("value_odd")).alias("line_value"),
             F.sum("items").alias("items"),
             F.count(F.lit(1)).alias("carts"),
         )
@@ -204,7 +227,7 @@ def hot_user_share(carts: DataFrame) -> DataFrame:
         .groupBy("user_id")
         .agg(
             F.count(F.lit(1)).alias("lines"),
-            F.sum(cents(F.col("total_cart_value"))).alias("spend_cents"),
+            F.sum(exact(F.col("total_cart_value"))).alias("spend_exact"),
             F.sum(_odd(F.col("total_cart_value"))).alias("spend_odd"),
         )
     )
@@ -214,7 +237,7 @@ def hot_user_share(carts: DataFrame) -> DataFrame:
         "user_id",
         "lines",
         (F.col("lines") / all_lines).alias("line_share"),
-        _nan_aware(F.col("spend_cents"), F.col("spend_odd")).alias("spend"),
+        _nan_aware(F.col("spend_exact"), F.col("spend_odd")).alias("spend"),
     )
 
 
@@ -227,7 +250,7 @@ SALES = CARTS.only("product_id", "price", "total_cart_value", "quantity")
 CATEGORIES = PRODUCTS.only("category")
 
 
-def _replaced(spark: SparkSession, name: str, report: DataFrame) -> DataFrame:
+def replaced(spark: SparkSession, name: str, report: DataFrame) -> DataFrame:
     """Store a report as the next version of its table and read that back."""
     tables = Warehouse(spark, new_work_dir(spark, name))
     tables.replace(name, report)
@@ -237,18 +260,24 @@ def _replaced(spark: SparkSession, name: str, report: DataFrame) -> DataFrame:
 def user_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = loaded_tables(spark, tables_dir, (USERS.only("first_name", "age", "city"), SPEND))
     report = user_summary(table_rows(t["users"]), table_rows(t["carts"]), sort=False)
-    return _replaced(spark, "user_summary", report).orderBy(F.desc("total_spent"), "user_id")
+    return replaced(spark, "user_summary", report).orderBy(F.desc("total_spent"), "user_id")
 
 
 def category_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = loaded_tables(spark, tables_dir, (CATEGORIES, SALES))
     report = category_summary(table_rows(t["products"]), table_rows(t["carts"]), sort=False)
-    return _replaced(spark, "category_summary", report).orderBy(F.desc("total_sales"), "category")
+    return replaced(spark, "category_summary", report).orderBy(F.desc("total_sales"), "category")
+
+
+def category_summary_normalised_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = loaded_tables(spark, tables_dir, (CATEGORIES, SALES))
+    report = category_summary_normalised(category_summary(table_rows(t["products"]), table_rows(t["carts"]), sort=False))
+    return replaced(spark, "category_summary_normalised", report).orderBy(F.desc("total_sales"), "category")
 
 
 def cart_details_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = table_rows(entity_load(spark, tables_dir, CARTS.only(*CARTS.table_schema.names)))
-    return cart_details(_replaced(spark, "cart_details", cart_details(lines, sort=False)))
+    return cart_details(replaced(spark, "cart_details", cart_details(lines, sort=False)))
 
 
 def user_summary_corrected_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -300,7 +329,7 @@ def category_summary_per_snapshot(products: DataFrame, carts: DataFrame, snapsho
     running sum over the loads of each category gives the state after each.
     """
     line_part = carts.groupBy("product_id", "snapshot_id").agg(
-        F.sum(cents(F.col("total_cart_value"))).alias("sales_cents"),
+        F.sum(exact(F.col("total_cart_value"))).alias("sales_exact"),
         F.sum(_odd(F.col("total_cart_value"))).alias("sales_odd"),
         F.sum("quantity").alias("items"),
     )
@@ -309,13 +338,13 @@ def category_summary_per_snapshot(products: DataFrame, carts: DataFrame, snapsho
         line_part.join(prod, "product_id")
         .withColumn("from_snap", F.greatest("snapshot_id", "p_snap"))
         .groupBy("category", "from_snap")
-        .agg(F.sum("sales_cents").alias("sales_cents"), F.sum("sales_odd").alias("sales_odd"), F.sum("items").alias("items"))
+        .agg(F.sum("sales_exact").alias("sales_exact"), F.sum("sales_odd").alias("sales_odd"), F.sum("items").alias("items"))
     )
-    states = _after_each(increments.withColumnRenamed("from_snap", "k"), "category", snapshots, ["sales_cents", "sales_odd", "items"])
+    states = _after_each(increments.withColumnRenamed("from_snap", "k"), "category", snapshots, ["sales_exact", "sales_odd", "items"])
     return states.select(
         F.col("k").alias("snapshot_id"),
         "category",
-        _nan_aware(F.col("sales_cents"), F.col("sales_odd")).alias("total_sales"),
+        _nan_aware(F.col("sales_exact"), F.col("sales_odd")).alias("total_sales"),
         F.col("items").alias("total_items_sold"),
     )
 
@@ -328,12 +357,12 @@ def user_spend_per_snapshot(users: DataFrame, carts: DataFrame, snapshots: DataF
         carts.where(F.col("user_id").isNotNull())
         .groupBy("user_id", "snapshot_id")
         .agg(
-            F.sum(cents(F.col("total_cart_value"))).alias("spent_cents"),
+            F.sum(exact(F.col("total_cart_value"))).alias("spent_exact"),
             F.sum(_odd(F.col("total_cart_value"))).alias("spent_odd"),
             F.sum("quantity").alias("items"),
         )
     )
-    sums = ["spent_cents", "spent_odd", "items"]
+    sums = ["spent_exact", "spent_odd", "items"]
     # A user's own load adds nothing but starts their rows.
     start = first_load.select("user_id", F.col("first_snap").alias("snapshot_id"), *[F.lit(None).cast("long").alias(c) for c in sums])
     steps = inc.unionByName(start).groupBy("user_id", F.col("snapshot_id").alias("k")).agg(*[F.sum(c).alias(c) for c in sums])
@@ -341,7 +370,7 @@ def user_spend_per_snapshot(users: DataFrame, carts: DataFrame, snapshots: DataF
     return states.select(
         F.col("k").alias("snapshot_id"),
         "user_id",
-        F.coalesce(_nan_aware(F.col("spent_cents"), F.col("spent_odd")), F.lit(0.0)).alias("total_spent"),
+        F.coalesce(_nan_aware(F.col("spent_exact"), F.col("spent_odd")), F.lit(0.0)).alias("total_spent"),
         F.coalesce(F.col("items"), _zero()).alias("total_items"),
     )
 
@@ -363,7 +392,7 @@ def user_spend_per_snapshot_job(spark: SparkSession, tables_dir: str) -> DataFra
 
 USER_SUMMARY_SQL = LOADED_TABLES_CTE + """
 , totals AS (
-  SELECT user_id, sum(total_cart_value::DECIMAL(18,2)) AS spent, sum(quantity) AS items
+  SELECT user_id, sum(total_cart_value::DECIMAL(18,6)) AS spent, sum(quantity) AS items
   FROM carts_table WHERE user_id IS NOT NULL GROUP BY user_id)
 SELECT u.user_id, u.first_name, coalesce(t.spent, 0)::DOUBLE AS total_spent,
        coalesce(t.items, 0)::BIGINT AS total_items, u.age, u.city, u.load_timestamp AS last_updated
@@ -372,7 +401,7 @@ ORDER BY total_spent DESC, user_id
 """
 
 CATEGORY_SUMMARY_SQL = LOADED_TABLES_CTE + """
-SELECT p.category, sum(c.total_cart_value::DECIMAL(18,2))::DOUBLE AS total_sales,
+SELECT p.category, sum(c.total_cart_value::DECIMAL(18,6))::DOUBLE AS total_sales,
        sum(c.quantity)::BIGINT AS total_items_sold, current_timestamp AS last_updated
 FROM carts_table c JOIN products_table p ON c.product_id = p.product_id
 GROUP BY p.category
@@ -388,7 +417,7 @@ USER_SUMMARY_CORRECTED_SQL = LOADED_TABLES_CTE + """
 , per_cart AS (
   SELECT user_id, cart_id, max(total_cart_value) AS total, sum(quantity) AS items
   FROM carts_table WHERE user_id IS NOT NULL GROUP BY user_id, cart_id),
-totals AS (SELECT user_id, sum(total::DECIMAL(18,2)) AS spent, sum(items) AS items FROM per_cart GROUP BY user_id)
+totals AS (SELECT user_id, sum(total::DECIMAL(18,6)) AS spent, sum(items) AS items FROM per_cart GROUP BY user_id)
 SELECT u.user_id, u.first_name, coalesce(t.spent, 0)::DOUBLE AS total_spent,
        coalesce(t.items, 0)::BIGINT AS total_items, u.age, u.city
 FROM users_table u LEFT JOIN totals t USING (user_id)
@@ -396,7 +425,7 @@ FROM users_table u LEFT JOIN totals t USING (user_id)
 
 CATEGORY_SALES_BY_LINE_SQL = LOADED_TABLES_CTE + """
 SELECT p.category,
-       sum(coalesce(c.price::DECIMAL(18,2), 0) * coalesce(c.quantity, 0))::DOUBLE AS total_sales,
+       sum(coalesce(c.price::DECIMAL(18,6), 0) * coalesce(c.quantity, 0))::DOUBLE AS total_sales,
        sum(c.quantity)::BIGINT AS total_items_sold
 FROM carts_table c JOIN products_table p ON c.product_id = p.product_id
 GROUP BY p.category
@@ -407,7 +436,7 @@ USER_CATEGORY_SPEND_SQL = LOADED_TABLES_CTE + """
 lines AS (
   SELECT c.* FROM carts_table c WHERE c.user_id IN (SELECT user_id FROM users_table))
 SELECT l.user_id, pc.category,
-       sum(coalesce(l.price::DECIMAL(18,2), 0) * coalesce(l.quantity, 0))::DOUBLE AS line_value,
+       sum(coalesce(l.price::DECIMAL(18,6), 0) * coalesce(l.quantity, 0))::DOUBLE AS line_value,
        sum(l.quantity)::BIGINT AS items, count(DISTINCT l.cart_id)::BIGINT AS carts
 FROM lines l JOIN pc ON l.product_id = pc.product_id
 GROUP BY l.user_id, pc.category
@@ -424,7 +453,7 @@ WHERE user_id IS NULL OR user_id NOT IN (SELECT user_id FROM users_table)
 
 HOT_USER_SHARE_SQL = LOADED_TABLES_CTE + """
 , per_user AS (
-  SELECT user_id, count(*) AS lines, sum(total_cart_value::DECIMAL(18,2)) AS spend
+  SELECT user_id, count(*) AS lines, sum(total_cart_value::DECIMAL(18,6)) AS spend
   FROM carts_table WHERE user_id IS NOT NULL GROUP BY user_id)
 SELECT user_id, lines::BIGINT AS lines, lines / (SELECT sum(lines) FROM per_user) AS line_share, spend::DOUBLE AS spend
 FROM per_user
@@ -432,7 +461,7 @@ FROM per_user
 
 CATEGORY_SUMMARY_PER_SNAPSHOT_SQL = LOADED_TABLES_CTE + """
 , snaps AS (SELECT DISTINCT snapshot_id AS k FROM cart_feed UNION SELECT DISTINCT snapshot_id FROM product_feed)
-SELECT s.k AS snapshot_id, p.category, sum(c.total_cart_value::DECIMAL(18,2))::DOUBLE AS total_sales,
+SELECT s.k AS snapshot_id, p.category, sum(c.total_cart_value::DECIMAL(18,6))::DOUBLE AS total_sales,
        sum(c.quantity)::BIGINT AS total_items_sold
 FROM snaps s
 JOIN carts_table c ON c.snapshot_id <= s.k
@@ -444,7 +473,7 @@ USER_SPEND_PER_SNAPSHOT_SQL = LOADED_TABLES_CTE + """
 , snaps AS (SELECT DISTINCT snapshot_id AS k FROM user_feed UNION SELECT DISTINCT snapshot_id FROM cart_feed),
 grid AS (SELECT DISTINCT s.k, u.user_id FROM snaps s JOIN users_table u ON u.snapshot_id <= s.k),
 sums AS (
-  SELECT g.k, g.user_id, sum(c.total_cart_value::DECIMAL(18,2)) AS spent, sum(c.quantity) AS items
+  SELECT g.k, g.user_id, sum(c.total_cart_value::DECIMAL(18,6)) AS spent, sum(c.quantity) AS items
   FROM grid g JOIN carts_table c ON c.user_id = g.user_id AND c.snapshot_id <= g.k GROUP BY g.k, g.user_id)
 SELECT g.k AS snapshot_id, g.user_id, coalesce(s.spent, 0)::DOUBLE AS total_spent, coalesce(s.items, 0)::BIGINT AS total_items
 FROM grid g LEFT JOIN sums s USING (k, user_id)

@@ -124,7 +124,7 @@ def stage_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     earlier loads."""
     plan = snapshot_plan(spark, tables_dir)
     newest, run_ts = plan[-1]
-    pipe = _pipeline(spark, tables_dir, "stage", upto=plan[-2][0] if len(plan) > 1 else 0, reports=False)
+    pipe = _pipeline(spark, tables_dir, "stage", upto=plan[-2][0] if len(plan) > 1 else 0, reports=False, entities=(CARTS,))
     pipe.setup()
     env = snapshot_feeds(spark, tables_dir, newest)["carts"]
     mark, batch = pipe.transform(CARTS, env, run_ts)
@@ -134,7 +134,7 @@ def stage_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _load_table(spark: SparkSession, tables_dir: str, spec) -> DataFrame:
-    pipe = _pipeline(spark, tables_dir, spec.name, reports=False)
+    pipe = _pipeline(spark, tables_dir, spec.name, reports=False, entities=(spec,))
     return pipe.wh.read(spec.table)
 
 

@@ -30,7 +30,7 @@ def read_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def _wrapped(body: Column, schema: T.DataType) -> Column:
+def wrapped(body: Column, schema: T.DataType) -> Column:
     """The body as the only element of an array, or null unless it is one complete value.
 
     The parser ignores what follows a complete value, so the body must also
@@ -61,7 +61,7 @@ def with_parse_status(responses: DataFrame) -> DataFrame:
         .when(~ok, F.lit("malformed_json"))
     )
     return (
-        responses.withColumn("_p", _wrapped(F.col("body"), _COUNT_SCHEMA))
+        responses.withColumn("_p", wrapped(F.col("body"), _COUNT_SCHEMA))
         .withColumn("ok", ok)
         .withColumn("record_count", F.when(F.col("ok"), count))
         .withColumn("reason", reason)
@@ -112,7 +112,7 @@ def whole_number(text: Column) -> Column:
 def response_cart_lines(responses: DataFrame) -> DataFrame:
     """One row per line of every cart in every ok carts body."""
     ok = with_parse_status(responses.where(F.col("data_type") == F.lit("carts"))).where(F.col("ok"))
-    carts = ok.select("response_id", F.explode(_wrapped(F.col("body"), _CART_BODY).getItem(0).getField("carts")).alias("c"))
+    carts = ok.select("response_id", F.explode(wrapped(F.col("body"), _CART_BODY).getItem(0).getField("carts")).alias("c"))
     lines = carts.select("response_id", "c", F.explode("c.products").alias("l"))
     return lines.select(
         "response_id",

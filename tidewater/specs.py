@@ -149,6 +149,16 @@ RAW_RESPONSES = T.StructType(
     ]
 )
 
+PAGE_FETCHES = T.StructType(
+    [
+        T.StructField("fetch_id", T.LongType()),
+        T.StructField("feed_id", T.LongType()),
+        T.StructField("data_type", T.StringType()),
+        T.StructField("skip", T.LongType()),
+        *RAW_RESPONSES.fields[2:],
+    ]
+)
+
 
 def _pruned(record: T.StructType, paths: list[str]) -> T.StructType:
     """The record with the given dotted fields only, also inside structs and arrays of structs."""
@@ -183,10 +193,11 @@ class EntitySpec:
     price_rule: bool = False
     explode: str | None = None
 
-    def only(self, *names: str) -> EntitySpec:
-        """The spec limited to some clean columns, so that a scan reads the fields these and the load rule need."""
+    def only(self, *names: str, fields: tuple[str, ...] = ()) -> EntitySpec:
+        """The spec limited to some clean columns, so that a scan reads the fields
+        these and the load rule need, and the record's ``fields``."""
         columns = tuple(c for c in self.columns if c[0] in {*names, self.key})
-        paths = [f"{self.explode}.{p[5:]}" if p.startswith("line.") else p for _, p in columns] + ["id"]
+        paths = [f"{self.explode}.{p[5:]}" if p.startswith("line.") else p for _, p in columns] + ["id", *fields]
         paths += ["price"] * self.price_rule + [f"{self.explode}.id"] * bool(self.explode)
         table = T.StructType([f for f in self.table_schema if f.name in {"load_timestamp", *(c for c, _ in columns)}])
         return replace(self, columns=columns, record=_pruned(self.record, paths), table_schema=table)
