@@ -133,6 +133,32 @@ def _spans(text: Column, order: int, rule: Rule) -> Column:
     return F.when(text.rlike(rule.pattern), found).otherwise(F.array().cast(kind))
 
 
+def _candidates(docs: DataFrame, queries: list) -> DataFrame:
+    """doc_id, version and the numbers of the queries that a document's postings fulfil."""
+    low = docs.select("doc_id", F.xxhash64("text").alias("version"), F.lower("text").alias("low"))
+    listed = sorted(set().union(*map(_trigrams, queries)))
+    held = F.array_compact(F.array(*[F.when(F.contains("low", F.lit(t)), F.lit(t)) for t in listed]))
+    postings = low.select("doc_id", "version", F.explode(held).alias("trigram"))
+    met = postings.groupBy("doc_id", "version").agg(F.collect_set("trigram").alias("held"))
+    fits = [F.when(_holds(query, F.col("held")), F.lit(i)) for i, query in enumerate(queries) if query is not None]
+    return met.select("doc_id", "version", F.array_compact(F.array(*fits)).alias("rules")).where("size(rules) > 0")
+
+
+def _with_spans(docs: DataFrame, rules: list[Rule]) -> DataFrame:
+    """Each row of ``docs`` as ``row``, with version and spans; texts are shuffled once, to meet their candidates."""
+    queries = [trigram_query(rule.pattern) for rule in rules]
+    rows = docs.select(F.struct("*").alias("row"), F.xxhash64("text").alias("version"))
+    if any(query is not None for query in queries):
+        same = F.expr("d.row.doc_id <=> c.doc_id and d.version = c.version")
+        rows = rows.alias("d").join(_candidates(docs, queries).alias("c"), same, "left").select("d.*", "c.rules")
+    none = F.array().cast("array<struct<start:int,rank:int,kind:string,end:int>>")
+    found = [none]
+    for i, rule in enumerate(rules):
+        spans = _spans(F.coalesce("row.text", F.lit("")), i, rule)
+        found.append(spans if queries[i] is None else F.when(F.array_contains("rules", i), spans).otherwise(none))
+    return rows.select("row", "version", F.array_sort(F.concat(*found)).alias("spans"))
+
+
 def find_secrets(docs: DataFrame, rules: list[Rule]) -> DataFrame:
     """doc_id, version (a hash of the text) and spans (start, rank, kind, end) of each document.
 
@@ -141,44 +167,22 @@ def find_secrets(docs: DataFrame, rules: list[Rule]) -> DataFrame:
     counts as empty.  Rows that share a doc_id are told apart by ``version``,
     and a null doc_id is an id like any other.
     """
-    texts = docs.select("doc_id", F.xxhash64("text").alias("version"), F.coalesce("text", F.lit("")).alias("text"))
-    queries = [trigram_query(rule.pattern) for rule in rules]
-    full = [_spans(F.col("text"), i, rule) for i, rule in enumerate(rules) if queries[i] is None]
-    none = F.array().cast("array<struct<start:int,rank:int,kind:string,end:int>>")
-    scanned = texts.select("doc_id", "version", F.concat(none, *full).alias("scanned"))
-    if len(full) == len(rules):
-        return scanned.select("doc_id", "version", F.array_sort("scanned").alias("spans"))
-
-    low = texts.select("doc_id", "version", F.lower("text").alias("low"))
-    listed = sorted(set().union(*map(_trigrams, queries)))
-    held = F.array_compact(F.array(*[F.when(F.contains("low", F.lit(t)), F.lit(t)) for t in listed]))
-    postings = low.select("doc_id", "version", F.explode(held).alias("trigram"))
-    met = postings.groupBy("doc_id", "version").agg(F.collect_set("trigram").alias("held"))
-    wanted = [(i, _holds(query, F.col("held"))) for i, query in enumerate(queries) if query is not None]
-    candidates = met.select("doc_id", "version", F.array_compact(F.array(*[F.when(test, F.lit(i)) for i, test in wanted])).alias("rules")).where("size(rules) > 0")
-    same = F.expr("d.doc_id <=> c.doc_id and d.version = c.version")
-    checked = texts.alias("d").join(candidates.alias("c"), same).select("d.*", "c.rules").dropDuplicates(["doc_id", "version"])
-    hits = [F.when(F.array_contains("rules", i), _spans(F.col("text"), i, rules[i])).otherwise(none) for i, _ in wanted]
-    checked = checked.select("doc_id", "version", F.concat(*hits).alias("checked")).where("size(checked) > 0")
-    both = scanned.alias("d").join(checked.alias("c"), same, "left")
-    return both.select("d.doc_id", "d.version", F.array_sort(F.concat("scanned", F.coalesce("checked", none))).alias("spans"))
+    return _with_spans(docs.select("doc_id", "text"), rules).select("row.doc_id", "version", "spans")
 
 
 def mask_secrets(docs: DataFrame, rules: list[Rule]) -> DataFrame:
     """``docs`` with each secret in ``text`` replaced by its kind in brackets.
 
-    Overlapping secrets are replaced as one, named after the first.
+    Overlapping secrets are replaced as one, named after the first.  A null
+    text stays null.
     """
-    found = find_secrets(docs.select("doc_id", "text"), rules).where("size(spans) > 0").dropDuplicates(["doc_id", "version"])
     masked = F.expr("""
-        aggregate(s.spans, struct(0 as at, '' as done),
+        aggregate(spans, struct(0 as at, '' as done),
           (a, x) -> struct(
             greatest(a.at, x.end) as at,
-            if(x.start >= a.at, concat(a.done, substr(d.text, a.at + 1, x.start - a.at), '[', x.kind, ']'), a.done) as done),
-          a -> concat(a.done, substr(d.text, a.at + 1)))""")
-    rows = docs.alias("d").join(found.alias("s"), F.expr("d.doc_id <=> s.doc_id and xxhash64(d.text) = s.version"), "left")
-    text = F.when(F.col("s.spans").isNull(), F.col("d.text")).otherwise(masked)
-    return rows.select(*[text.alias("text") if c.lower() == "text" else F.col(f"d.`{c}`") for c in docs.columns])
+            if(x.start >= a.at, concat(a.done, substr(row.text, a.at + 1, x.start - a.at), '[', x.kind, ']'), a.done) as done),
+          a -> concat(a.done, substr(row.text, a.at + 1)))""")
+    return _with_spans(docs, rules).select(*[masked.alias("text") if c.lower() == "text" else F.col(f"row.`{c}`") for c in docs.columns])
 
 
 def _listed(spans: Column) -> Column:
