@@ -15,7 +15,7 @@ from tidewater.llm.credentials import BASE_RULES, MORE_RULES, mask_secrets
 from tidewater.llm.mixing import cycle_weights, repeat_documents
 from tidewater.llm.neardup import near_duplicates
 from tidewater.llm.packing import pack_documents
-from tidewater.llm.quality import judge
+from tidewater.llm.quality import keep_good
 from tidewater.llm.shared import stash
 
 
@@ -26,8 +26,7 @@ def measured(docs: DataFrame) -> DataFrame:
 
 def reject_junk(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Leave out documents that fail the quality rules or the anomaly score."""
-    bad = judge(docs, spark.read.parquet(f"{tables_dir}/labels.parquet")).where("not kept").select("doc_id")
-    return docs.join(bad, "doc_id", "left_anti").select(docs.columns)
+    return keep_good(docs, spark.read.parquet(f"{tables_dir}/labels.parquet"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -49,6 +49,11 @@ def test_stated_results(odd, labels):
     assert mixing.repeat_documents(odd, mixing.cycle_weights).columns == [c for c in odd.columns if c != "size"]
 
 
+def test_good_rows_are_kept_whole(odd, labels):
+    kept = quality.keep_good(odd, labels)
+    assert kept.columns == odd.columns and {r["doc_id"] for r in kept.collect()} == {r["doc_id"] for r in quality.judge(odd, labels).where("kept").collect()}
+
+
 def test_packing_of_odd_documents(spark, odd):
     rows = packing.pack_documents(odd, TOKENIZER).collect()
     assert sum(r["piece"] == 0 for r in rows) == len(TEXTS)

@@ -9,7 +9,7 @@ good text may repeat a line, but hardly one word in ten is a symbol.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.shared import stash, text_slices, window_hashes, windows_within, word_hashes
+from tidewater.llm.shared import text_slices, window_hashes, windows_within, word_hashes
 
 SPACE = b" \t\n\r\x0b\x0c"
 SYMBOLS = b"#*$%&|<>"
@@ -26,6 +26,7 @@ WINDOW = 8
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 STATISTICS = ["n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words"]
+COUNTS = ", ".join(f"{name} long" for name in STATISTICS)
 
 
 def repeated_words(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -46,25 +47,17 @@ def repeated_words(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return covered[starts[1:]] - covered[starts[:-1]]
 
 
-def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part in text_slices(batch, "text"):
-            hashes, starts = word_hashes(part["text"])
-            rows = []
-            for text in part["text"].cast(pa.binary()).to_pylist():
-                text = text or b""
-                lines = [line for line in text.split(b"\n") if line.strip()]
-                chars = len(text.translate(None, SPACE + CONTINUATION))
-                rows.append((chars, len(text) - len(text.translate(None, SYMBOLS)), len(lines), len(lines) - len(set(lines))))
-            counts = np.array(rows, np.int64).reshape(-1, 4).T
-            columns = [np.diff(starts), *counts, repeated_words(hashes, starts)]
-            yield pa.RecordBatch.from_arrays([part["doc_id"], *map(pa.array, columns)], names=["doc_id", *STATISTICS])
-
-
-def rule_statistics(docs: DataFrame) -> DataFrame:
-    """Counts that the quality rules use, one row per document; a null text has none of anything."""
-    schema = "doc_id long, " + ", ".join(f"{c} long" for c in STATISTICS)
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_count_batches, schema)
+def rule_statistics(texts: pa.Array) -> pd.DataFrame:
+    """Counts that the quality rules use, one row per text; a null text has none of anything."""
+    hashes, starts = word_hashes(texts)
+    rows = []
+    for text in texts.cast(pa.binary()).to_pylist():
+        text = text or b""
+        lines = [line for line in text.split(b"\n") if line.strip()]
+        chars = len(text.translate(None, SPACE + CONTINUATION))
+        rows.append((chars, len(text) - len(text.translate(None, SYMBOLS)), len(lines), len(lines) - len(set(lines))))
+    counts = np.array(rows, np.int64).reshape(-1, 4).T
+    return pd.DataFrame(dict(zip(STATISTICS, [np.diff(starts), *counts, repeated_words(hashes, starts)])))
 
 
 def _shares(pdf: pd.DataFrame) -> np.ndarray:
@@ -124,39 +117,81 @@ def calibrate(scores: np.ndarray, good: np.ndarray, cost: float) -> float:
     return best
 
 
-def judge(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000, cost: float = 20) -> DataFrame:
-    """Rule statistics and verdict of each document.
+class Judge:
+    """Verdicts from the fixed rules and, where it has any, from isolation forests with their limits."""
+
+    def __init__(self, sample: pd.DataFrame, cost: float):
+        sample = sample[~self.failed(sample)]
+        good = (sample["quality"] == 1).to_numpy()
+        self.forests: list[IsolationForest] = []
+        if not good.all() and good.any():
+            shares = _shares(sample)
+            self.forests = [IsolationForest(shares[:, [k]]) for k in range(shares.shape[1])]
+            self.limits = np.array([calibrate(f.score(shares[:, [k]]), good, cost) for k, f in enumerate(self.forests)])
+
+    @staticmethod
+    def failed(counts: pd.DataFrame) -> pd.Series:
+        return (counts["n_words"] < MIN_WORDS) | (counts["n_repeat_words"] * 100 > counts["n_words"] * MAX_REPEATED_PERCENT)
+
+    def verdicts(self, texts: pa.Array) -> pd.DataFrame:
+        counts = rule_statistics(texts)
+        failed = self.failed(counts)
+        if not self.forests:
+            return counts.assign(base_failed=failed, anomaly=np.nan, kept=~failed)
+        shares = _shares(counts)
+        scores = np.column_stack([f.score(shares[:, [k]]) for k, f in enumerate(self.forests)])
+        return counts.assign(base_failed=failed, anomaly=scores.max(1), kept=~failed & (scores < self.limits).all(1))
+
+
+def _by_document(docs: DataFrame, measure: Callable[[pa.Array], pd.DataFrame], columns: str) -> DataFrame:
+    """doc_id and what ``measure`` tells of each text."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_slices(batch, "text"):
+                found = measure(part["text"])
+                yield pa.RecordBatch.from_arrays([part["doc_id"], *[pa.array(found[c], from_pandas=True) for c in found]], names=["doc_id", *found])
+
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, f"doc_id long, {columns}")
+
 
-    ``labels`` holds doc_id and quality (1 good, 0 bad).  The forests and their
-    thresholds come from at most about ``sample_rows`` labelled documents,
-    chosen by a hash of their id; the statistics and scores cover all
-    documents.  ``base_failed`` marks documents with fewer than 20 words or
-    with over 30 % of their words in repeated passages; these are never kept.
-    A null or empty text has no words and fails.  Rows that share a doc_id are
-    judged one by one.  Without labelled rows of both kinds, only the rules
-    decide.
+def train(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000, cost: float = 20) -> Judge:
+    """Fit the forests and their thresholds.
+
+    ``labels`` holds doc_id and quality (1 good, 0 bad).  At most about
+    ``sample_rows`` labelled documents are used, chosen by a hash of their id;
+    their ids are broadcast.  Without labelled rows of both kinds, only the
+    rules decide.
     """
-    repeated = F.col("n_repeat_words") * 100 > F.col("n_words") * MAX_REPEATED_PERCENT
-    counted = stash(rule_statistics(docs).withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | repeated), "rule-statistics")
     graded = labels.where("quality is not null and doc_id is not null").select(F.col("doc_id").cast("long"), "quality").distinct()
     share = min(1.0, sample_rows / max(graded.count(), 1))
     chosen = graded.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
-    sample = counted.where("not base_failed").join(chosen, "doc_id").orderBy("doc_id", *STATISTICS).toPandas()
-    good = (sample["quality"] == 1).to_numpy()
-    if good.all() or not good.any():
-        return counted.withColumns({"anomaly": F.lit(None).cast("double"), "kept": ~F.col("base_failed")})
-    shares = _shares(sample)
-    forests = [IsolationForest(shares[:, [k]]) for k in range(shares.shape[1])]
-    limits = np.array([calibrate(f.score(shares[:, [k]]), good, cost) for k, f in enumerate(forests)])
-
-    def scored(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in frames:
-            shares = _shares(pdf)
-            scores = np.column_stack([f.score(shares[:, [k]]) for k, f in enumerate(forests)])
-            yield pdf.assign(anomaly=scores.max(1), kept=~pdf["base_failed"] & (scores < limits).all(1))
-
-    schema = f"doc_id long, {', '.join(f'{c} long' for c in STATISTICS)}, base_failed boolean, anomaly double, kept boolean"
-    return counted.mapInPandas(scored, schema)
+    sampled = docs.select("doc_id", "text").join(F.broadcast(chosen.select("doc_id").distinct()), "doc_id")
+    counts = _by_document(sampled, rule_statistics, COUNTS)
+    return Judge(counts.join(chosen, "doc_id").orderBy("doc_id", *STATISTICS, "quality").toPandas(), cost)
+
+
+def judge(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Rule statistics and verdict of each document.
+
+    ``base_failed`` marks documents with fewer than 20 words or with over 30 %
+    of their words in repeated passages; these are never kept.  A null or
+    empty text has no words and fails.  Rows that share a doc_id are judged
+    one by one.
+    """
+    return _by_document(docs, train(docs, labels).verdicts, f"{COUNTS}, base_failed boolean, anomaly double, kept boolean")
+
+
+def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that ``judge`` keeps, filtered where they are read, without a join."""
+    judged = train(docs, labels)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_slices(batch, "text"):
+                yield part.filter(pa.array(judged.verdicts(part["text"])["kept"]))
+
+    return docs.mapInArrow(run, docs.schema)
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
