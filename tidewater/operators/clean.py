@@ -13,21 +13,17 @@ from tidewater.functions.columns import field, price_passes
 from tidewater.specs import EntitySpec
 
 
-def record_id(spec: EntitySpec) -> Column:
-    return F.col("r.id")
-
-
-def passes_rules(spec: EntitySpec) -> Column:
+def passes_rules(spec: EntitySpec, record: str | Column = "r") -> Column:
     """The per-record load rule apart from the mark: a positive id, for
     products a price strictly above the threshold, for carts at least one line.
 
     Ids of 0 or less can never exceed a mark, which starts at 0.
     """
-    cond = F.coalesce(F.col("r.id") > F.lit(0), F.lit(False))
+    cond = F.coalesce(field(record, "id") > F.lit(0), F.lit(False))
     if spec.price_rule:
-        cond = cond & price_passes(F.col("r.price"))
+        cond = cond & price_passes(field(record, "price"))
     if spec.explode:
-        cond = cond & F.coalesce(F.size(field("r", spec.explode)) > F.lit(0), F.lit(False))
+        cond = cond & F.coalesce(F.size(field(record, spec.explode)) > F.lit(0), F.lit(False))
     return cond
 
 

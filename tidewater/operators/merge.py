@@ -6,9 +6,8 @@ inserted, other target rows stay, nothing is deleted, and null keys never
 match.  Several source rows matching one target row is an error, raised
 before anything is written.
 
-The result is three narrow pieces joined on the key (kept = target anti
-source, updated = target keys joined to source, inserted = source anti
-target), so the shuffle is on the key and AQE can split a hot key.
+One full outer join on the key gives the result.  The check for conflicts
+reads the source once more, so store a costly source first.
 """
 
 from __future__ import annotations
@@ -41,12 +40,10 @@ def merge_upsert(target: DataFrame, source: DataFrame, key: str, check: bool = T
     """The merged table (lazy).  Columns follow the target's order."""
     if check:
         check_no_multi_match(target, source, key)
-    cols = target.columns
-    src = source.select(*cols)
-    kept = target.join(src.select(key).where(F.col(key).isNotNull()).distinct(), key, "left_anti")
-    updated = target.select(key).join(src, key)
-    inserted = src.join(target.select(key).where(F.col(key).isNotNull()).distinct(), key, "left_anti")
-    return kept.select(*cols).unionByName(updated.select(*cols)).unionByName(inserted.select(*cols))
+    old = target.select(F.struct(*target.columns).alias("old"))
+    new = source.select(F.struct(*target.columns).alias("new"))
+    joined = old.join(new, F.col("old")[key] == F.col("new")[key], "full")
+    return joined.select(F.coalesce("new", "old").alias("row")).select("row.*")
 
 
 def replace_groups(target: DataFrame, source: DataFrame, key: str) -> DataFrame:

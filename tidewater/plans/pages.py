@@ -8,6 +8,7 @@ jobs, so their number does not matter.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from pyspark.sql import types as T
 from tidewater.operators.clean import passes_rules, to_clean_rows
 from tidewater.pipeline import RUN_LOG_TABLE, Pipeline
 from tidewater.session import in_utc, new_work_dir
+from tidewater.sources.http import fetch, http_get
 from tidewater.sources.responses import whole_number, wrapped
 from tidewater.specs import ENTITIES, PAGE_FETCHES, RUN_LOG
 
@@ -84,6 +86,31 @@ def _decimals(kind: T.DataType) -> T.DataType:
     return T.DecimalType(38, 10) if isinstance(kind, T.LongType) else kind
 
 
+def fetch_feeds(pipe: Pipeline, endpoints: DataFrame, getter: Callable[[str], tuple] = http_get, attempts: int = 3) -> DataFrame:
+    """Fetch every page of live feeds, ready for ``load_pages``.
+
+    ``endpoints`` holds feed_id, data_type and url.  The first pages tell how
+    many others there are; a page without a good response is asked for up to
+    ``attempts`` times.  All responses are stored before they are used, so a
+    repeated run asks only for what is still missing.
+    """
+    pipe.wh.ensure("page_fetches", PAGE_FETCHES)
+    for _ in range(attempts + 1):
+        fetches = pipe.wh.read("page_fetches", PAGE_FETCHES)
+        good, feeds = planned_pages(fetches)
+        last = F.greatest(F.coalesce("pages", F.lit(1)), F.lit(1)).cast("bigint") - 1
+        due = endpoints.join(feeds, FEED, "left").select(*FEED, "url", F.explode(F.sequence(F.lit(0).cast("bigint"), last)).alias("page"))
+        due = due.withColumn("skip", F.col("page") * PAGE_SIZE).join(good.select(*FEED, "skip"), [*FEED, "skip"], "left_anti")
+        url = F.concat("url", F.lit(f"?limit={PAGE_SIZE}&skip="), F.col("skip").cast("string"))
+        # A stated number of partitions is kept, so that requests run side by side.
+        due = due.select(*FEED, "skip", url.alias("url")).repartition(pipe.spark.sparkContext.defaultParallelism)
+        answers = fetch(due, getter).withColumn("requested_at", F.current_timestamp())
+        answers = answers.withColumn("fetch_id", F.xxhash64("feed_id", "url", "requested_at"))
+        if not pipe.wh.append("page_fetches", answers.select(*PAGE_FETCHES.names)):
+            break
+    return pipe.wh.read("page_fetches", PAGE_FETCHES)
+
+
 def load_pages(pipe: Pipeline, fetches: DataFrame, run_ts: dt.datetime) -> DataFrame:
     """Land, log, clean and load the complete feeds, then rebuild the reports.
 

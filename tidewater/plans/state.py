@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators.clean import to_clean_rows
-from tidewater.operators.marks import loaded_records, snapshot_marks
+from tidewater.operators.marks import loaded_records, run_time, snapshot_marks
 from tidewater.sources.feeds import read_feed, unwrap
 from tidewater.specs import CARTS, ENTITIES, PRODUCTS, USERS, EntitySpec
 
@@ -30,7 +30,7 @@ class EntityLoad:
 
 def run_times(envelopes: DataFrame) -> DataFrame:
     """Run time per snapshot: its earliest fetch, truncated to the second."""
-    return envelopes.groupBy("snapshot_id").agg(F.date_trunc("second", F.min("fetched_at")).alias("run_ts"))
+    return envelopes.groupBy("snapshot_id").agg(run_time().alias("run_ts"))
 
 
 def entity_load(spark: SparkSession, tables_dir: str, spec: EntitySpec, upto: int | None = None) -> EntityLoad:
@@ -40,7 +40,7 @@ def entity_load(spark: SparkSession, tables_dir: str, spec: EntitySpec, upto: in
     if upto is not None:
         envelopes = envelopes.where(F.col("snapshot_id") <= F.lit(upto))
     records = unwrap(envelopes, spec)
-    marks = snapshot_marks(records, envelopes, spec).join(run_times(envelopes), "snapshot_id")
+    marks = snapshot_marks(envelopes, spec)
     loaded = to_clean_rows(loaded_records(records, marks, spec), spec, F.col("run_ts"), keep=("snapshot_id",))
     return EntityLoad(spec, envelopes, records, marks, loaded)
 

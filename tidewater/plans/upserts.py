@@ -6,6 +6,7 @@ then merged into the stored table.
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,13 +30,23 @@ def snapshot_latest(records: DataFrame, spec: EntitySpec) -> DataFrame:
     )
 
 
+def _stored_latest(wh: Warehouse, records: DataFrame, spec: EntitySpec, run_ts: dt.datetime) -> tuple[DataFrame, int]:
+    """The latest records as clean rows, and how many records there are.
+
+    They are stored first, since a merge reads its source more than once.
+    """
+    name = f"latest_{spec.name}"
+    count = wh.replace(name, snapshot_latest(records, spec))
+    return to_clean_rows(wh.read(name), spec, F.lit(run_ts).cast("timestamp")), count
+
+
 def _upsert_snapshots(spark: SparkSession, tables_dir: str, spec: EntitySpec, label: str) -> DataFrame:
     wh = Warehouse(spark, new_work_dir(spark, label))
     wh.ensure(spec.table, spec.table_schema)
     env = read_feed(spark, tables_dir, spec)
     for k, run_ts in snapshot_plan(spark, tables_dir):
         recs = unwrap(env.where(F.col("snapshot_id") == F.lit(k)), spec)
-        source = to_clean_rows(snapshot_latest(recs, spec), spec, F.lit(run_ts).cast("timestamp"))
+        source, _ = _stored_latest(wh, recs, spec, run_ts)
         target = wh.read(spec.table, spec.table_schema)
         wh.replace(spec.table, merge_upsert(target, source, spec.key))
     return wh.read(spec.table, spec.table_schema)
@@ -104,11 +115,9 @@ def timestamp_lookback_increment(spark: SparkSession, tables_dir: str) -> DataFr
             if previous is not None:
                 since = F.lit(previous).cast("timestamp") - F.expr(f"INTERVAL {LOOKBACK_DAYS[spec.name]} DAYS")
                 recs = recs.where(F.coalesce(F.col("r.updatedAt") > since, F.lit(True)))
-            newest = snapshot_latest(recs, spec)
-            source = to_clean_rows(newest, spec, F.lit(run_ts).cast("timestamp"))
+            source, candidates = _stored_latest(wh, recs, spec, run_ts)
             target = wh.read(spec.table, spec.table_schema)
             merged = replace_groups(target, source, spec.key) if spec.explode else merge_upsert(target, source, spec.key)
-            wh.replace(spec.table, merged)
-            out.append((k, spec.name, newest.count(), wh.count(spec.table)))
+            out.append((k, spec.name, candidates, wh.replace(spec.table, merged)))
         previous = run_ts
     return spark.createDataFrame(out, "snapshot_id bigint, data_type string, candidates bigint, target_rows bigint")

@@ -20,6 +20,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidewater.sources.responses import read_responses, with_parse_status
 from tidewater.specs import ENTITIES
@@ -29,7 +30,7 @@ from tidewater.specs import ENTITIES
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 TIMEOUT_SECONDS = 30
-FETCH_SCHEMA = "data_type string, url string, http_status int, body string, error string"
+ANSWER = T.StructType([T.StructField("http_status", T.IntegerType()), T.StructField("body", T.StringType()), T.StructField("error", T.StringType())])
 
 
 def http_get(url: str, timeout: float = TIMEOUT_SECONDS) -> tuple[int | None, str | None, str | None]:
@@ -46,23 +47,20 @@ def http_get(url: str, timeout: float = TIMEOUT_SECONDS) -> tuple[int | None, st
 
 
 def fetch(endpoints: DataFrame, getter: Callable[[str], tuple] = http_get) -> DataFrame:
-    """GET every ``url`` of ``endpoints`` (columns data_type, url) on the
-    executors.  ``getter`` must be importable on executors."""
+    """GET every ``url`` of ``endpoints`` on the executors; its columns are
+    followed by those of the answer.  ``getter`` must be importable on executors."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             results = [getter(u) for u in pdf["url"]]
-            yield pd.DataFrame(
-                {
-                    "data_type": pdf["data_type"].values,
-                    "url": pdf["url"].values,
-                    "http_status": pd.array([r[0] for r in results], dtype="Int32"),
-                    "body": [r[1] for r in results],
-                    "error": [r[2] for r in results],
-                }
+            yield pdf.assign(
+                http_status=pd.array([r[0] for r in results], dtype="Int32"),
+                body=[r[1] for r in results],
+                error=[r[2] for r in results],
             )
 
-    return endpoints.select("data_type", "url").mapInPandas(run, FETCH_SCHEMA)
+    schema = T.StructType(endpoints.schema.fields + ANSWER.fields)
+    return endpoints.mapInPandas(run, schema)
 
 
 def feed_endpoints(spark: SparkSession, tables_dir: str) -> DataFrame:
