@@ -27,6 +27,9 @@ BANDS, ROWS = 32, 5
 # Two documents with a common near-duplicate at 0.8 each are at least so similar; families form at this level.
 FAMILY_PERCENT = 50
 BLOCK_SHINGLES = 150_000
+# Fewer than 65 % of 160 signature slots agree for a pair at similarity 0.8 with odds of 3 in a million.
+SLACK_PERCENT = 15
+BLOCK_MEMBERS = 1024
 
 
 def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -93,9 +96,10 @@ def _sketch(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordB
             keys = np.full((len(part), BANDS), 0, np.uint64) + np.arange(BANDS, dtype=np.uint64)
             for row in range(ROWS):
                 keys = mix(keys * np.uint64(0x9E3779B97F4A7C15) + signature[:, :, row])
+            marks = pa.array([row.tobytes() for row in signature.astype(np.uint8)], pa.binary())
             same = [xxhash.xxh3_128_digest(values[a:b].tobytes()) for a, b in zip(starts[:-1].tolist(), starts[1:].tolist())]
             bands = pa.ListArray.from_arrays(pa.array(np.arange(0, keys.size + 1, BANDS, dtype=np.int32)), pa.array(keys.reshape(-1).view(np.int64)))
-            yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(np.diff(starts)), pa.array(same, pa.binary()), bands], names=["doc_id", "n_shingles", "same", "bands"])
+            yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(np.diff(starts)), pa.array(same, pa.binary()), bands, marks], names=["doc_id", "n_shingles", "same", "bands", "marks"])
 
 
 def _sets(batches: Iterator[pa.RecordBatch], size: int, wanted: BlockedBloomFilter) -> Iterator[pa.RecordBatch]:
@@ -115,7 +119,20 @@ def _overlaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             both = np.concatenate([np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)])
             both.sort()
             shared.append(int(np.count_nonzero(both[1:] == both[:-1])))
-        yield pa.RecordBatch.from_arrays([batch["a"], batch["b"], batch["n"], pa.array(shared, pa.int64())], names=["a", "b", "n", "shared"])
+        yield pa.RecordBatch.from_arrays([batch["a"], batch["b"], batch["bands"], batch["n"], pa.array(shared, pa.int64())], names=["a", "b", "bands", "n", "shared"])
+
+
+def _resembling(table: pa.Table, percent: int) -> pa.Table:
+    """As few links as join all documents whose signatures agree in ``percent`` of the slots."""
+    ids = table["id"].to_numpy()
+    marks = np.array([np.frombuffer(x.as_buffer(), np.uint8) for x in table["marks"]])
+    agree = np.zeros((len(ids), len(ids)), np.uint16)
+    for slot in marks.T:
+        agree += slot[:, None] == slot[None, :]
+    a, b = np.nonzero(np.triu(100 * agree.astype(np.int32) >= percent * marks.shape[1], 1))
+    ids, roots = union_find(ids[a], ids[b])
+    linked = ids != roots
+    return pa.table({"a": pa.array(ids[linked], pa.int64()), "b": pa.array(roots[linked], pa.int64())})
 
 
 def _links_within(table: pa.Table, percent: int) -> pa.Table:
@@ -142,6 +159,13 @@ def _links_within(table: pa.Table, percent: int) -> pa.Table:
     return pa.table({"a": pa.array(ids, pa.int64()), "b": pa.array(roots, pa.int64())})
 
 
+def _block_pairs(members: DataFrame, *columns: str) -> DataFrame:
+    """Deal the members of each group into its number of ``blocks``, with a row for each pair (i, j) that a block is in."""
+    dealt = members.withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    return dealt.select(F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), *columns)
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose word shingles have a similarity of ``percent`` or more.
 
@@ -150,10 +174,11 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 
     Documents with equal sets count as one from the start, so thousands of
     copies cost no more than two.  Of the others that share a band, each is
-    compared with one document of the band, which finds most groups.  Where a
-    family of similar documents still falls into several groups, its
-    documents are compared with each other in blocks of bounded size, since
-    any of them may link two groups.
+    compared with one document of the band, which finds most groups.  Those
+    far from it are compared with each other by signature, and join the
+    family of documents they resemble.  Where a family of similar documents
+    still falls into several groups, its documents are compared with each
+    other in blocks of bounded size, since any of them may link two groups.
 
     Letters A-Z are folded.  A null or empty text has no shingles and stands
     alone.  Rows with a null doc_id stand alone with a null component and are
@@ -161,14 +186,15 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     """
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    sketched = stash(docs.mapInArrow(partial(_sketch, size=words), "doc_id long, n_shingles long, same binary, bands array<long>"), "sketches")
+    sketched = stash(docs.mapInArrow(partial(_sketch, size=words), "doc_id long, n_shingles long, same binary, bands array<long>, marks binary"), "sketches")
     real = sketched.where("n_shingles > 0 and doc_id is not null")
-    classes = stash(real.groupBy("same").agg(F.min("doc_id").alias("id"), F.min_by("bands", "doc_id").alias("bands"), F.min("n_shingles").alias("n")), "classes")
+    classes = stash(real.groupBy("same").agg(F.min("doc_id").alias("id"), F.min_by("bands", "doc_id").alias("bands"), F.min_by("marks", "doc_id").alias("marks"), F.min("n_shingles").alias("n")), "classes")
 
     # Everyone in a band is compared with the band's member that comes first in one random order.
     banded = classes.select("id", F.explode("bands").alias("band"))
     hubs = banded.groupBy("band").agg(F.min(F.struct(F.xxhash64("id").alias("draw"), "id"))["id"].alias("hub"), F.count("*").alias("size")).where("size > 1")
-    pairs = stash(banded.join(hubs, "band").where("id <> hub").select(F.col("id").alias("a"), F.col("hub").alias("b")).distinct(), "candidates")
+    pairs = banded.join(hubs, "band").where("id <> hub").groupBy(F.col("id").alias("a"), F.col("hub").alias("b"))
+    pairs = stash(pairs.agg(F.collect_set("band").alias("bands")), "candidates")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     # The filter spares most other documents; sets of a few more than wanted are never joined.
     wanted = BlockedBloomFilter(wanted.select(F.xxhash64("id").alias("key")))
@@ -176,11 +202,25 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     sets = stash(texts.mapInArrow(partial(_sets, size=words, wanted=wanted), "id long, shingles binary"), "shingles")
     x, y = sets.select(F.col("id").alias("a"), F.col("shingles").alias("x")), sets.select(F.col("id").alias("b"), F.col("shingles").alias("y"))
     sizes = (F.octet_length("x") + F.octet_length("y")).cast("long") / 8
-    both = pairs.join(x, "a").join(y, "b").select("a", "b", sizes.cast("long").alias("n"), "x", "y")
-    compared = stash(both.mapInArrow(_overlaps, "a long, b long, n long, shared long"), "overlaps")
+    both = pairs.join(x, "a").join(y, "b").select("a", "b", "bands", sizes.cast("long").alias("n"), "x", "y")
+    compared = stash(both.mapInArrow(_overlaps, "a long, b long, bands array<long>, n long, shared long"), "overlaps")
     alike = lambda level: compared.where(F.col("shared") * 100 >= (F.col("n") - F.col("shared")) * level)
     linked = components(alike(percent))
-    families = components(alike(min(FAMILY_PERCENT, percent)))
+    family_percent = min(FAMILY_PERCENT, percent)
+
+    # Distances (1 - similarity) obey the triangle inequality: who is this close to the hub has all its
+    # near-duplicates in the hub's family.  The others of a band are compared with each other by signature.
+    settled = 100 - percent + family_percent
+    apart = compared.where(F.col("shared") * 100 < (F.col("n") - F.col("shared")) * settled)
+    apart = stash(apart.select(F.explode("bands").alias("band"), F.col("a").alias("id")).distinct(), "apart")
+    crowds = apart.groupBy("band").agg(F.ceil(F.count("*") / BLOCK_MEMBERS).cast("int").alias("blocks"), F.count("*").alias("size")).where("size > 1")
+    seen = _block_pairs(apart.join(crowds, "band").join(classes.select("id", "marks"), "id"), "band", "id", "marks")
+
+    def resembling(block_pair: pa.Table) -> pa.Table:
+        return _resembling(block_pair, percent - SLACK_PERCENT)
+
+    resembled = seen.groupBy("band", "i", "j").applyInArrow(resembling, "a long, b long")
+    families = components(alike(family_percent).select("a", "b").unionByName(resembled))
 
     # Families that hold more than one group are compared in full, a pair of blocks at a time.
     members = families.unionByName(families.select(F.col("component").alias("id"), "component").distinct())
@@ -188,10 +228,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     members = members.join(classes.select("id", "n"), "id")
     split = members.groupBy("component").agg(F.min("linked").alias("lo"), F.max("linked").alias("hi"), F.sum("n").alias("total")).where("lo < hi")
     split = split.select("component", F.ceil(F.col("total") / BLOCK_SHINGLES).cast("int").alias("blocks"))
-    block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    open_docs = members.join(split, "component").withColumn("block", block).join(sets, "id")
-    met = open_docs.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    met = met.select("component", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "linked", "shingles")
+    met = _block_pairs(members.join(split, "component").join(sets, "id"), "component", "linked", "shingles")
 
     def links(block_pair: pa.Table) -> pa.Table:
         return _links_within(block_pair, percent)
@@ -201,7 +238,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     final = components(grouped.unionByName(late))
 
     labels = classes.join(final, "id", "left").select("same", F.coalesce("component", "id").alias("component_id"))
-    found = sketched.drop("bands").join(labels, "same", "left")
+    found = sketched.drop("bands", "marks").join(labels, "same", "left")
     component = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
     component = F.when(F.col("doc_id").isNotNull(), component)
     return found.select("doc_id", "n_shingles", component.alias("component_id")).withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
