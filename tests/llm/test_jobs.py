@@ -2,6 +2,7 @@
 
 import hashlib
 import json
+import os
 import re
 import zlib
 from collections import Counter, defaultdict
@@ -184,8 +185,6 @@ def test_archives_round_trip(spark, tables):
 @pytest.mark.parametrize("pieces_per_task", [100_000, 40])
 def test_packing(spark, tables, monkeypatch, pieces_per_task):
     monkeypatch.setattr(packing, "PIECES_PER_TASK", pieces_per_task)
-    import os
-
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
@@ -210,3 +209,12 @@ def test_packing(spark, tables, monkeypatch, pieces_per_task):
             end += length
         assert end <= 4096
     assert len(sequences) <= -(-total // 4096) + 1
+
+
+def test_no_task_packs_all_documents_of_half_a_sequence(spark, monkeypatch):
+    monkeypatch.setattr(packing, "PIECES_PER_TASK", 100)
+    docs = spark.range(1000).selectExpr("id as doc_id", "repeat('the ', cast(1400 + id % 600 as int)) as text")
+    rows = packing.pack_documents(docs, f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json").collect()
+    assert sorted(r["doc_id"] for r in rows) == list(range(1000))
+    assert len({r["sequence_id"] for r in rows}) == 500
+    assert max(Counter(r["sequence_id"] >> 32 for r in rows).values()) < 200

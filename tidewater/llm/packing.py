@@ -2,7 +2,8 @@
 
 Partitions pack their pieces by best fit, longest first, and compare the
 number of sequences with a lower bound from dual feasible functions.  What a
-partition can't pack to the bound is exchanged with others and packed again.
+partition can't pack to the bound is exchanged with others and packed again,
+as long as that saves sequences.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ LENGTH = 4096
 END = 1
 CACHED_WORDS = 1_200_000
 PIECES_PER_TASK = 100_000
+SETTLED, OPEN, EMPTIER = 0, 1, 2
 
 
 class WordTokenizer:
@@ -129,7 +131,7 @@ def best_fit(sizes: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     return bins, offsets
 
 
-def _pack(batches: Iterator[pa.RecordBatch], length: int, turn: int, last: bool) -> Iterator[pa.RecordBatch]:
+def _pack(batches: Iterator[pa.RecordBatch], length: int, turn: int, tasks: int) -> Iterator[pa.RecordBatch]:
     held = list(batches)
     if not held or not sum(map(len, held)):
         return
@@ -137,13 +139,16 @@ def _pack(batches: Iterator[pa.RecordBatch], length: int, turn: int, last: bool)
     sizes = table["length"].to_numpy()
     bins, offsets = best_fit(sizes, length)
     filled = np.bincount(bins, sizes).astype(np.int64)
-    # Certified partitions hand on their emptiest sequence, others all that have room.
-    certified = len(filled) <= lower_bound(sizes, length)
-    settled = np.ones(len(filled), bool)
-    if not last:
-        settled = filled == length if not certified else np.arange(len(filled)) != filled.argmin()
+    state = np.full(len(filled), SETTLED, np.int32)
+    if tasks > 1:
+        # Partitions at the bound may leave half a sequence empty between them all; others settle full sequences only.
+        spare = length // (2 * tasks) if len(filled) <= lower_bound(sizes, length) else 0
+        fullest = np.argsort(-filled, kind="stable")
+        loose = fullest[np.cumsum(length - filled[fullest]) > spare]
+        state[loose] = OPEN
+        state[loose[len(loose) // 2 :]] = EMPTIER
     first = (turn << 56) + (TaskContext.get().partitionId() << 32)
-    columns = {"sequence_id": first + bins, "offset": offsets, "settled": settled[bins]}
+    columns = {"sequence_id": first + bins, "offset": offsets, "state": state[bins]}
     table = table.select(["doc_id", "piece", "start", "length", "ids_crc32"])
     for name, values in columns.items():
         table = table.append_column(name, pa.array(values))
@@ -161,17 +166,22 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, length: int = LENGTH) -
     """
     cut = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(partial(_cut, path=tokenizer_path, length=length), "doc_id long, piece int, start long, length long, ids_crc32 long")
     open_pieces = stash(cut, "pieces")
-    schema = "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long, settled boolean"
+    schema = "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long, state int"
     tasks, turn, packed = open_pieces.count() // PIECES_PER_TASK + 1, 0, None
+    sequences = lambda rows: rows.where("offset = 0").count()
     while True:
         spread = open_pieces.repartition(tasks, F.xxhash64("doc_id", "piece", "ids_crc32", F.lit(turn))) if tasks > 1 else open_pieces.coalesce(1)
-        result = stash(spread.mapInArrow(partial(_pack, length=length, turn=turn, last=tasks == 1), schema), "packed")
-        settled = result.where("settled").drop("settled")
+        result = stash(spread.mapInArrow(partial(_pack, length=length, turn=turn, tasks=tasks), schema), "packed")
+        handed_on, most = F.col("state") != SETTLED, tasks
+        if turn and tasks > 1 and sequences(result) >= sequences(open_pieces):
+            # The exchange saved nothing: the fuller half stays as it was before, and the emptier half is exchanged again.
+            result, handed_on, most = open_pieces, F.col("state") == EMPTIER, tasks - 1
+        settled = result.where(~handed_on).drop("state")
         packed = settled if packed is None else packed.unionByName(settled)
         if tasks == 1:
             return packed
-        open_pieces = result.where("not settled")
-        tasks, turn = min(tasks // 16, open_pieces.count() // PIECES_PER_TASK) + 1, turn + 1
+        open_pieces = result.where(handed_on)
+        tasks, turn = max(1, min(most, open_pieces.count() // PIECES_PER_TASK + 1)), turn + 1
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
