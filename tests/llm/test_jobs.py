@@ -46,7 +46,17 @@ def test_quality_counts_and_verdicts(spark, tables):
         if not failed and doc["doc_id"] in labels:
             kept[labels[doc["doc_id"]], r["kept"]] += 1
     assert kept[1, False] <= 0.01 * kept[1, True]
-    assert kept[0, False] >= 0.8 * kept[0, True]
+    assert kept[0, True] <= 0.02 * kept[0, False]
+
+
+def test_junk_of_stuttered_words_is_rejected(spark):
+    # The texts are made up for the test.
+    rng = np.random.default_rng(3)
+    plain = [" ".join(f"w{k}" for k in rng.permutation(200)[:80]) for _ in range(400)]
+    junk = [" ".join(f"w{k}" for k in rng.permutation(200)[:12] for _ in range(6)) for _ in range(20)]
+    docs = spark.createDataFrame(list(enumerate(plain + junk)), "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i < 400)) for i in range(420)], "doc_id long, quality int")
+    assert {r["doc_id"] for r in quality.keep_good(docs, labels).collect()} == set(range(400))
 
 
 def test_languages_of_held_out_documents(spark, tables):

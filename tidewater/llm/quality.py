@@ -1,7 +1,7 @@
 """Reject junk documents: fixed rules first, then isolation forests.
 
-The rules count words, symbols, repeated lines and repeated passages of each
-text.  For the share of each, an isolation forest finds documents that random
+The rules count words, symbols, repeated lines, repeated passages and words
+said twice in a row of each text.  For the share of each, an isolation forest finds documents that random
 splits part from the rest early.  The score above which each forest rejects a
 document is set from labelled rows, since not every rare trait is a fault: a
 good text may repeat a line, but hardly one word in ten is a symbol.
@@ -25,7 +25,7 @@ CONTINUATION = bytes(range(0x80, 0xC0))
 WINDOW = 8
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
-STATISTICS = ["n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words"]
+STATISTICS = ["n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words", "n_echoes"]
 COUNTS = ", ".join(f"{name} long" for name in STATISTICS)
 
 
@@ -47,6 +47,15 @@ def repeated_words(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return covered[starts[1:]] - covered[starts[:-1]]
 
 
+def echoes(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Per text, the words that equal the word before."""
+    same = np.zeros(len(hashes) + 1, bool)
+    same[1:-1] = hashes[1:] == hashes[:-1]
+    same[starts] = False
+    before = np.concatenate([[0], np.cumsum(same)])
+    return before[starts[1:]] - before[starts[:-1]]
+
+
 def rule_statistics(texts: pa.Array) -> pd.DataFrame:
     """Counts that the quality rules use, one row per text; a null text has none of anything."""
     hashes, starts = word_hashes(texts)
@@ -57,12 +66,12 @@ def rule_statistics(texts: pa.Array) -> pd.DataFrame:
         chars = len(text.translate(None, SPACE + CONTINUATION))
         rows.append((chars, len(text) - len(text.translate(None, SYMBOLS)), len(lines), len(lines) - len(set(lines))))
     counts = np.array(rows, np.int64).reshape(-1, 4).T
-    return pd.DataFrame(dict(zip(STATISTICS, [np.diff(starts), *counts, repeated_words(hashes, starts)])))
+    return pd.DataFrame(dict(zip(STATISTICS, [np.diff(starts), *counts, repeated_words(hashes, starts), echoes(hashes, starts)])))
 
 
 def _shares(pdf: pd.DataFrame) -> np.ndarray:
     part = lambda a, b: (pdf[a] / np.maximum(pdf[b], 1)).to_numpy(float)
-    return np.column_stack([part("n_symbols", "word_chars"), part("n_dup_lines", "n_lines"), part("n_repeat_words", "n_words")])
+    return np.column_stack([part("n_symbols", "word_chars"), part("n_dup_lines", "n_lines"), part("n_repeat_words", "n_words"), part("n_echoes", "n_words")])
 
 
 def _expected_path(n: np.ndarray | float) -> np.ndarray:
