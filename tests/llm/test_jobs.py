@@ -117,6 +117,13 @@ def test_mix_meets_its_targets(spark, tables):
     assert sum({source[r["doc_id"]]: r["target"] for r in rows}.values()) == pytest.approx(1.5 * sum(sizes.values()))
 
 
+def test_target_just_below_a_whole_copy(spark):
+    docs = spark.createDataFrame([(i, "a b c d e", "small" if i < 2 else "large") for i in range(20)], "doc_id long, text string, source string")
+    mixed = mixing.mix_sources(docs, lambda names: [90.3, 9.7], total_share=1).collect()
+    assert [r["taken"] for r in mixed if r["source"] == "small"] == [5, 5]
+    assert sum(r["taken"] for r in mixed) == 100
+
+
 @pytest.mark.parametrize("parts", [1, 7])
 def test_repeated_passages_go(spark, tables, parts):
     docs = sorted(rows_of(tables, "documents"), key=lambda d: d["doc_id"])

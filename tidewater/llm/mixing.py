@@ -56,8 +56,7 @@ def mix_sources(docs: DataFrame, weigh: Callable[[list[str | None]], list[float]
     sizes = {r["source"]: r["words"] for r in by_bucket.groupBy("source").agg(F.sum("words").alias("words")).collect()}
     names = sorted(sizes, key=lambda s: (s is None, s or ""))
     targets = water_fill(sizes, dict(zip(names, weigh(names))), total_share * sum(sizes.values()), max_epochs)
-    copies = {s: int(targets[s] // sizes[s]) if sizes[s] else 0 for s in names}
-    rows = [(s, sizes[s], targets[s], copies[s], round(targets[s]) - copies[s] * sizes[s]) for s in names]
+    rows = [(s, sizes[s], targets[s], *divmod(round(targets[s]), max(sizes[s], 1))) for s in names]
     plan = docs.sparkSession.createDataFrame(rows, "mixed string, source_size long, target double, copies int, extra long")
 
     # The extra words of a source run out in one bucket of the drawn order, and there at one draw.
