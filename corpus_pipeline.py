@@ -43,10 +43,9 @@ def mask_credentials(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 def mix_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Repeat documents so that the sources meet their weights.
 
-    A document that is taken twice gives two rows.  One document of a source
-    may give only its first words, which fill the target exactly.
+    A document that is taken twice gives two rows.
     """
-    return measured(repeat_documents(docs, cycle_weights))
+    return repeat_documents(docs, cycle_weights)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

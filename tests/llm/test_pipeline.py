@@ -36,6 +36,11 @@ def test_every_stage_takes_effect(spark, data_root, stages):
     assert set(ids(mixed)) <= set(ids(masked)) and max(ids(mixed).values()) <= 2
 
 
+def test_mixed_documents_are_whole(stages):
+    texts = [Counter((r["doc_id"], r["text"]) for r in docs.select("doc_id", "text").collect()) for docs in stages[-2:]]
+    assert set(texts[1]) <= set(texts[0])
+
+
 def test_all_mixed_documents_are_packed(spark, data_root, stages):
     packed = corpus_pipeline.STAGES[-1][1](spark, stages[-1], os.path.join(data_root, "sf0.001"))
     assert ids(packed.where("piece = 0")) == ids(stages[-1])

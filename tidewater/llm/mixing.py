@@ -81,19 +81,18 @@ def mix_sources(docs: DataFrame, weigh: Callable[[list[str | None]], list[float]
 
 
 def repeat_documents(docs: DataFrame, weigh: Callable[[list[str | None]], list[float]]) -> DataFrame:
-    """The mixed corpus: a row for every copy, cut to its first words where a copy is partial.
+    """The mixed corpus: a row for every copy of a document.
 
+    A document of which the mix takes a part is added whole where that part is
+    half of it or more, and else left out: whichever is nearer to the target.
     Documents without words are kept once.  Columns of ``docs`` named like
     those that the mix adds are left out.
     """
     mixed = mix_sources(docs, weigh)
-    whole = F.array_repeat("size", F.greatest("copies", F.when(F.col("size") == 0, 1).otherwise(0)))
-    rest = F.when(F.col("partial") > 0, F.array("partial")).otherwise(F.array().cast("array<long>"))
-    mixed = mixed.withColumn("taken", F.explode(F.concat(whole, rest)))
-    words = F.filter(F.split("text", r"[\x20\x09-\x0D]+"), lambda w: w != "")
-    cut = F.array_join(F.slice(words, F.lit(1), F.col("taken").cast("int")), " ")
-    text = F.when(F.col("taken") < F.col("size"), cut).otherwise(F.col("text"))
-    return mixed.withColumn("text", text).select([c for c in docs.columns if c.lower() not in ADDED])
+    extra = F.when((F.col("partial") > 0) & (F.col("partial") * 2 >= F.col("size")), 1).otherwise(0)
+    times = F.greatest(F.col("copies") + extra, F.when(F.col("size") == 0, 1).otherwise(0))
+    mixed = mixed.withColumn("taken", F.explode(F.array_repeat(F.lit(0), times)))
+    return mixed.select([c for c in docs.columns if c.lower() not in ADDED])
 
 
 def cycle_weights(names: list[str | None]) -> list[float]:
