@@ -24,7 +24,8 @@ from tidewater.llm.shared import split_words, stash, text_slices
 
 LENGTH = 4096
 END = 1
-CACHED_WORDS = 1_200_000
+TABLE_BYTES = 96 << 20
+ENCODED_AT_ONCE = 10_000
 PIECES_PER_TASK = 100_000
 SETTLED, OPEN, EMPTIER = 0, 1, 2
 
@@ -41,28 +42,46 @@ class WordTokenizer:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
-        self._forget()
-
-    def _forget(self) -> None:
         self.known: dict[str, int] = {}
         self.counts, self.starts, self.tokens = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.uint32)
+        self.held_bytes = 0
+
+    def _learn(self, words: list[str]) -> None:
+        """Add words that the table doesn't hold yet."""
+        for at in range(0, len(words), ENCODED_AT_ONCE):
+            part = words[at : at + ENCODED_AT_ONCE]
+            ids = [x.ids for x in self.tokenizer.encode_batch_fast(part, add_special_tokens=False)]
+            counts = np.fromiter(map(len, ids), np.int64, len(ids))
+            tokens = np.fromiter((i for x in ids for i in x), np.uint32, int(counts.sum()))
+            self._add(part, counts, tokens)
+
+    def _add(self, words: list[str], counts: np.ndarray, tokens: np.ndarray) -> None:
+        self.known.update(zip(words, range(len(self.known), len(self.known) + len(words))))
+        self.starts = np.concatenate([self.starts, len(self.tokens) + np.cumsum(counts) - counts])
+        self.counts = np.concatenate([self.counts, counts])
+        self.tokens = np.concatenate([self.tokens, tokens])
+        # An entry takes about 200 bytes beside its characters and tokens.
+        self.held_bytes += sum(map(len, words)) + 200 * len(words) + tokens.nbytes
+
+    def _keep_only(self, words: list[str]) -> None:
+        """Forget all words but these, which common ones are among."""
+        kept = [w for w in words if w in self.known]
+        code = np.fromiter(map(self.known.__getitem__, kept), np.int64, len(kept))
+        counts, starts, tokens = self.counts[code], self.starts[code], self.tokens
+        tokens = tokens[np.repeat(starts - np.cumsum(counts) + counts, counts) + np.arange(int(counts.sum()))]
+        self.known, self.held_bytes = {}, 0
+        self.counts, self.starts, self.tokens = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.uint32)
+        self._add(kept, counts, tokens)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, an end mark after each, and where each text's begin."""
         # Letters and a full stop or comma after them never share a token, and case doesn't count.
         texts = pc.replace_substring_regex(pc.ascii_lower(pc.fill_null(texts, "")), r"([a-z])([.,])", r"\1 \2")
         words, starts = split_words(texts)
-        if len(self.known) > CACHED_WORDS:
-            self._forget()
         distinct = words.dictionary.to_pylist()
-        fresh = [w for w in distinct if w not in self.known]
-        if fresh:
-            ids = [x.ids for x in self.tokenizer.encode_batch_fast(fresh, add_special_tokens=False)]
-            self.known.update(zip(fresh, range(len(self.known), len(self.known) + len(fresh))))
-            counts = np.fromiter(map(len, ids), np.int64, len(ids))
-            self.starts = np.concatenate([self.starts, len(self.tokens) + np.cumsum(counts) - counts])
-            self.counts = np.concatenate([self.counts, counts])
-            self.tokens = np.concatenate([self.tokens, np.fromiter((i for x in ids for i in x), np.uint32, int(counts.sum()))])
+        if self.held_bytes > TABLE_BYTES:
+            self._keep_only(distinct)
+        self._learn([w for w in distinct if w not in self.known])
         code = np.fromiter(map(self.known.__getitem__, distinct), np.int64, len(distinct))[words.indices.to_numpy()]
         counts = self.counts[code]
         before = np.concatenate([[0], np.cumsum(counts)])
