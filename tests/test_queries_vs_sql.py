@@ -3,7 +3,7 @@
 import pytest
 
 from tests.conftest import duck, normalise
-from tidewater.plans import loads, reports, runlog
+from tidewater.plans import increments, loads, reports, runlog
 from tidewater.sources import responses
 from tidewater.streaming import jobs as streams
 
@@ -45,6 +45,7 @@ CASES = [
     (runlog.last_successful_run_job, runlog.LAST_SUCCESSFUL_RUN_SQL),
     (runlog.run_log_health, runlog.RUN_LOG_HEALTH_SQL),
     (runlog.missing_runs, runlog.MISSING_RUNS_SQL),
+    (increments.incremental_reports, increments.INCREMENTAL_REPORTS_SQL),
     (streams.streaming_run_log_status_counts, streams.STREAMING_RUN_LOG_STATUS_COUNTS_SQL),
     (streams.streaming_response_quarantine, streams.STREAMING_RESPONSE_QUARANTINE_SQL),
 ]

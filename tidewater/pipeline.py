@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.columns import batch_label
+from tidewater.lease import Lease
 from tidewater.operators.checks import enforce_required
 from tidewater.operators.clean import clean_batch
 from tidewater.operators.merge import merge_upsert, replace_groups
@@ -74,10 +75,10 @@ class Pipeline:
 
     # -- run log -------------------------------------------------------------
 
-    def log(self, rows: list[tuple]) -> None:
-        """Append run-log rows (entity, time, time, status, count, message)."""
+    def log(self, rows: list[tuple], part: str | None = None) -> None:
+        """Append run-log rows (entity, time, time, status, count, message); those of a named part only once."""
         if rows:
-            self.wh.append(RUN_LOG_TABLE, self.spark.createDataFrame(rows, RUN_LOG))
+            self.wh.append(RUN_LOG_TABLE, self.spark.createDataFrame(rows, RUN_LOG), part)
 
     def first_run_flags(self) -> dict[str, bool]:
         entities = self.spark.createDataFrame([(s.name,) for s in self.entities], "data_type string")
@@ -171,7 +172,17 @@ class Pipeline:
 
     # -- one scheduled run ---------------------------------------------------
 
+    def lease(self) -> Lease:
+        """The right to write here, which one run has at a time."""
+        return Lease(self.spark, f"{self.work_dir}/lease")
+
     def run_snapshot(self, feeds: dict[str, DataFrame], snapshot_id: int, run_ts: dt.datetime, reports: bool = True) -> list[EntityRun]:
+        """Land and load one snapshot.  A run that starts while another is
+        still going waits for it, and then finds nothing left to load."""
+        with self.lease() as lease:
+            return self._run_snapshot(lease, feeds, snapshot_id, run_ts, reports)
+
+    def _run_snapshot(self, lease: Lease, feeds: dict[str, DataFrame], snapshot_id: int, run_ts: dt.datetime, reports: bool) -> list[EntityRun]:
         self.setup()
         runs = self.extract(feeds, snapshot_id, run_ts)
         log_rows = []
@@ -181,6 +192,7 @@ class Pipeline:
             try:
                 landed = read_landed(self.spark, run.landed_path, spec)
                 run.mark_before, batch = self.transform(spec, landed, run_ts)
+                lease.confirm()
                 run.rows_loaded = run.clean_rows = self.load(spec, batch, run.mark_before)
                 run.status = "SUCCESS"
                 log_rows.append((spec.name, run_ts, run_ts, "SUCCESS", run.rows_loaded, None))

@@ -112,18 +112,16 @@ def _category_join(products: DataFrame, carts: DataFrame) -> DataFrame:
     return products.select("product_id", "category").join(product_totals(carts), "product_id")
 
 
+def category_summary_from(sold: DataFrame, now: Column) -> DataFrame:
+    """The columns of category_summary from products with the sums of their lines."""
+    totals = _nan_aware(F.sum("sales_exact"), F.sum("sales_odd")).alias("total_sales"), F.sum("items").alias("total_items_sold")
+    return sold.groupBy("category").agg(*totals).withColumn("last_updated", now)
+
+
 def category_summary(products: DataFrame, carts: DataFrame, now: Column | None = None, sort: bool = True) -> DataFrame:
     """One row per exact category text with a joined line: total_sales sums
     the cart total of every joined line, total_items_sold the quantities."""
-    out = (
-        _category_join(products, carts)
-        .groupBy("category")
-        .agg(
-            _nan_aware(F.sum("sales_exact"), F.sum("sales_odd")).alias("total_sales"),
-            F.sum("items").alias("total_items_sold"),
-        )
-        .withColumn("last_updated", now if now is not None else F.current_timestamp())
-    )
+    out = category_summary_from(_category_join(products, carts), now if now is not None else F.current_timestamp())
     return out.orderBy(F.desc("total_sales"), "category") if sort else out
 
 

@@ -8,12 +8,14 @@ from the stored tables.
 from __future__ import annotations
 
 import datetime as dt
+import threading
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators.checks import null_counts
-from tidewater.pipeline import RUN_LOG_TABLE, Pipeline, run_all_snapshots, snapshot_feeds, snapshot_plan
+from tidewater.pipeline import RUN_LOG_TABLE, EntityRun, Pipeline, run_all_snapshots, snapshot_feeds, snapshot_plan
 from tidewater.plans.state import loaded_tables, table_rows
 from tidewater.session import new_work_dir
 from tidewater.sources.feeds import record_count
@@ -108,6 +110,24 @@ def incremental_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "data_type string, rows_loaded bigint, final_mark bigint, target_rows bigint")
 
 
+def overlapping_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Two runs of every snapshot at the same time, as a retry beside a slow
+    run gives; what they add together, and how many of them add anything."""
+    work_dir, start, rows = new_work_dir(spark, "overlap"), threading.Barrier(2), []
+
+    def run(snapshot_id: int, run_ts: dt.datetime) -> list[EntityRun]:
+        pipe = Pipeline(spark, work_dir)
+        start.wait()
+        return pipe.run_snapshot(snapshot_feeds(spark, tables_dir, snapshot_id), snapshot_id, run_ts, reports=False)
+
+    with ThreadPoolExecutor(2) as both:
+        for snapshot_id, run_ts in snapshot_plan(spark, tables_dir):
+            for runs in zip(*both.map(run, [snapshot_id] * 2, [run_ts] * 2)):
+                added = [r.rows_loaded for r in runs]
+                rows.append((snapshot_id, runs[0].data_type, sum(added), sum(n > 0 for n in added)))
+    return spark.createDataFrame(rows, "snapshot_id bigint, data_type string, rows_added bigint, adding_runs bigint")
+
+
 def load_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows loaded per entity plus a grand total (data_type null)."""
     pipe = _pipeline(spark, tables_dir, "summary", reports=False)

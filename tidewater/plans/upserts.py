@@ -12,6 +12,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.keyed import KeyedTable
 from tidewater.operators.clean import passes_rules, to_clean_rows
 from tidewater.operators.merge import MergeConflict, latest_per_key, merge_upsert, replace_groups
 from tidewater.pipeline import snapshot_plan
@@ -42,14 +43,13 @@ def _stored_latest(wh: Warehouse, records: DataFrame, spec: EntitySpec, run_ts:
 
 def _upsert_snapshots(spark: SparkSession, tables_dir: str, spec: EntitySpec, label: str) -> DataFrame:
     wh = Warehouse(spark, new_work_dir(spark, label))
-    wh.ensure(spec.table, spec.table_schema)
+    table = KeyedTable(wh, spec.table, spec.key, spec.table_schema)
     env = read_feed(spark, tables_dir, spec)
     for k, run_ts in snapshot_plan(spark, tables_dir):
         recs = unwrap(env.where(F.col("snapshot_id") == F.lit(k)), spec)
         source, _ = _stored_latest(wh, recs, spec, run_ts)
-        target = wh.read(spec.table, spec.table_schema)
-        wh.replace(spec.table, merge_upsert(target, source, spec.key))
-    return wh.read(spec.table, spec.table_schema)
+        table.merge(source)
+    return table.read()
 
 
 def upsert_latest_users(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -64,14 +64,12 @@ def replace_cart_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each snapshot replaces all stored lines of every cart it carries with
     lines; carts with an empty list keep their earlier lines."""
     wh = Warehouse(spark, new_work_dir(spark, "replace-carts"))
-    wh.ensure(CARTS.table, CARTS.table_schema)
+    table = KeyedTable(wh, CARTS.table, CARTS.key, CARTS.table_schema)
     env = read_feed(spark, tables_dir, CARTS)
     for k, run_ts in snapshot_plan(spark, tables_dir):
         recs = unwrap(env.where(F.col("snapshot_id") == F.lit(k)), CARTS).where(passes_rules(CARTS))
-        source = to_clean_rows(recs, CARTS, F.lit(run_ts).cast("timestamp"))
-        target = wh.read(CARTS.table, CARTS.table_schema)
-        wh.replace(CARTS.table, replace_groups(target, source, CARTS.key))
-    return wh.read(CARTS.table, CARTS.table_schema)
+        table.merge(to_clean_rows(recs, CARTS, F.lit(run_ts).cast("timestamp")), replace_groups)
+    return table.read()
 
 
 def merge_upsert_users_pair(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -49,10 +49,11 @@ def _publish(spark: SparkSession, root: str, spec: EntitySpec, path: str) -> Non
         fs.rename(hidden, _fs(spark, target)[0])
 
 
-def land_envelopes(envelopes: DataFrame, spec: EntitySpec, root: str, kind: str, label: str) -> tuple[str, int, int]:
+def land_envelopes(envelopes: DataFrame, spec: EntitySpec, root: str, kind: str, label: str, mended: bool = False) -> tuple[str, int, int]:
     """Write one run's envelopes; returns (path, pages, records).
 
-    A batch that an earlier attempt of the run has landed is used as it is.
+    A batch that an earlier attempt of the run has landed is used as it is,
+    unless this one is ``mended``: then it lands beside the other.
     What a killed attempt left behind stays invisible, and this one takes a
     folder of its own.
     """
@@ -60,7 +61,7 @@ def land_envelopes(envelopes: DataFrame, spec: EntitySpec, root: str, kind: str,
     counts = F.count(F.lit(1)).alias("pages"), F.coalesce(F.sum(record_count(spec)), F.lit(0)).alias("records")
     path, attempt = first, 1
     while _exists(spark, path):
-        if _exists(spark, f"{path}/_SUCCESS"):
+        if not mended and _exists(spark, f"{path}/_SUCCESS"):
             _publish(spark, root, spec, path)
             landed = read_landed(spark, path, spec).agg(*counts).first()
             return path, int(landed["pages"]), int(landed["records"])

@@ -1,27 +1,38 @@
 """Recurring ingest with Structured Streaming.
 
 The stream follows the announcements of complete batches in the raw zone.
-``foreachBatch`` reads each announced folder once and as a whole, applies the
-folders in the order of their fetch time, loads each entity through the same
-mark, staging and upsert steps as the batch job, and rebuilds the reports once
-per micro-batch.
+``foreachBatch`` loads each feed's batches in the order of their run time,
+through the same mark, staging and upsert steps as the batch job, and rebuilds
+the reports once per micro-batch.
+
+A batch that can't be loaded is logged as FAILED and set aside with the later
+ones of its feed, while the other feeds go on.  It is tried again with every
+micro-batch, and a mended copy of it takes its place.
 
 The checkpoint records which announcements were taken.  A micro-batch that is
 replayed after a failure changes nothing, because the mark comes from the
-stored table and a batch counts in it wholly or not at all.
+stored table, a batch counts in it wholly or not at all, and log rows are
+written once per micro-batch.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tidewater.pipeline import Pipeline, snapshot_feeds, snapshot_plan
 from tidewater.sources.landing import land_envelopes, read_landed
-from tidewater.specs import ENTITIES
+from tidewater.specs import ENTITIES, EntitySpec
 
 PUBLISHED = "data_type string, path string"
+LOADED = "data_type string, run_timestamp timestamp, epoch bigint, rows_loaded bigint"
+WAITING = "waiting_batches"
+BATCH_LOADS = "batch_loads"
 
 
 def raw_zone_stream(spark: SparkSession, raw_root: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -32,23 +43,50 @@ def raw_zone_stream(spark: SparkSession, raw_root: str, max_files_per_trigger: i
     return reader.json(f"{raw_root}/published")
 
 
-def apply_micro_batch(pipe: Pipeline, batch: DataFrame, reports: bool = True) -> None:
-    """Load the announced batches, oldest fetch first, entities in spec order."""
-    specs, landed = {spec.name: (i, spec) for i, spec in enumerate(ENTITIES)}, []
-    for row in batch.distinct().collect():  # one row per landed folder
-        order, spec = specs[row["data_type"]]
-        envelopes = read_landed(pipe.spark, row["path"], spec)
-        run_ts = envelopes.agg(F.date_trunc("second", F.min("fetched_at"))).first()[0]
-        if run_ts is not None:
-            landed.append((run_ts, order, envelopes))
-    pipe.setup()
-    for run_ts, order, envelopes in sorted(landed, key=lambda x: x[:2]):
-        spec = ENTITIES[order]
-        mark, clean = pipe.transform(spec, envelopes, run_ts)
-        rows = pipe.load(spec, clean, mark)
-        pipe.log([(spec.name, run_ts, run_ts, "SUCCESS", rows, None)])
-    if reports and landed:
-        pipe.refresh_reports()
+def run_time(path: str) -> dt.datetime:
+    """Run time of a landed batch, from the label in its folder's name."""
+    stamp = re.search(r"/batch=[a-z]+_(\d{8}_\d{6})", path)[1]
+    return dt.datetime.strptime(stamp, "%Y%m%d_%H%M%S").replace(tzinfo=dt.timezone.utc)
+
+
+def _rows_of_run(pipe: Pipeline, spec: EntitySpec, run_ts: dt.datetime) -> int:
+    return pipe.wh.read(spec.table).where(F.col("load_timestamp") == F.lit(run_ts).cast("timestamp")).count()
+
+
+def apply_micro_batch(pipe: Pipeline, batch: DataFrame, epoch: int = 0, reports: bool = True) -> None:
+    """Load the announced batches and those set aside, each feed's in order.
+
+    A feed stops at the first batch that fails; the rest of it waits.
+    """
+    with pipe.lease():
+        pipe.setup()
+        pipe.wh.ensure(WAITING, T.StructType.fromDDL(PUBLISHED))
+        pipe.wh.ensure(BATCH_LOADS, T.StructType.fromDDL(LOADED))
+        aside, announced = pipe.wh.read(WAITING).collect(), batch.distinct().collect()  # one row per landed folder
+        log, loads, waiting = [], [], []
+        for spec in ENTITIES:
+            # A copy that landed later takes the place of an earlier one of the same run.
+            paths = [r["path"] for rows in (aside, announced) for r in rows if r["data_type"] == spec.name]
+            queue = {run_time(path): path for path in sorted(paths, key=lambda p: (len(p), p))}
+            for run_ts, path in sorted(queue.items()):
+                if waiting and waiting[-1][0] == spec.name:
+                    waiting.append((spec.name, path))
+                    continue
+                try:
+                    mark, clean = pipe.transform(spec, read_landed(pipe.spark, path, spec), run_ts)
+                    # Nothing is left to load when the micro-batch is replayed, so the stored rows count.
+                    rows = pipe.load(spec, clean, mark) or _rows_of_run(pipe, spec, run_ts)
+                    log.append((spec.name, run_ts, run_ts, "SUCCESS", rows, None))
+                    loads.append((spec.name, run_ts, epoch, rows))
+                except Exception as exc:  # the other feeds go on
+                    log.append((spec.name, run_ts, run_ts, "FAILED", 0, f"load: {exc}"))
+                    waiting.append((spec.name, path))
+        pipe.log(log, f"epoch{epoch}")
+        pipe.wh.append(BATCH_LOADS, pipe.spark.createDataFrame(loads, LOADED), f"epoch{epoch}")
+        if aside or waiting:
+            pipe.wh.replace(WAITING, pipe.spark.createDataFrame(waiting, PUBLISHED))
+        if reports and log:
+            pipe.refresh_reports()
 
 
 def start_ingest(
@@ -63,7 +101,7 @@ def start_ingest(
     """Start the ingest; ``available_now`` processes what has landed and
     stops, ``processing_time`` (e.g. '6 hours') runs on a schedule."""
     stream = raw_zone_stream(spark, raw_root, max_files_per_trigger)
-    writer = stream.writeStream.foreachBatch(lambda df, _id: apply_micro_batch(pipe, df)).option(
+    writer = stream.writeStream.foreachBatch(lambda df, epoch: apply_micro_batch(pipe, df, epoch)).option(
         "checkpointLocation", checkpoint
     )
     if processing_time:
@@ -73,9 +111,9 @@ def start_ingest(
     return writer.start()
 
 
-def land_snapshot(spark: SparkSession, tables_dir: str, raw_root: str, snapshot_id: int, run_ts, first: bool) -> None:
-    """Land one snapshot of the three feeds into the raw zone (the extract
-    step), as the scheduled job does before loading."""
+def land_snapshot(spark: SparkSession, tables_dir: str, raw_root: str, snapshot_id: int, run_ts, first: bool, entities: tuple[EntitySpec, ...] = ENTITIES, mended: bool = False) -> dict[str, str]:
+    """Land one snapshot of the feeds into the raw zone (the extract step), as
+    the scheduled job does before loading; returns each feed's folder."""
     from tidewater.functions.columns import batch_label, load_kind
 
     row = spark.range(1).select(
@@ -83,8 +121,7 @@ def land_snapshot(spark: SparkSession, tables_dir: str, raw_root: str, snapshot_
         load_kind(F.lit(first)).alias("kind"),
     ).first()
     feeds = snapshot_feeds(spark, tables_dir, snapshot_id)
-    for spec in ENTITIES:
-        land_envelopes(feeds[spec.name], spec, raw_root, row["kind"], row["label"])
+    return {s.name: land_envelopes(feeds[s.name], s, raw_root, row["kind"], row["label"], mended)[0] for s in entities}
 
 
 def run_stream(spark: SparkSession, tables_dir: str, work_dir: str, stop_after: int | None = None) -> Pipeline:

@@ -114,6 +114,15 @@ class Warehouse:
         df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(self._next_path(name))
         return int(obs.get["rows"])
 
+    def write_version(self, name: str, df: DataFrame, *partition_by: str) -> None:
+        """Write the next version in a folder for each value of some columns."""
+        df.write.mode("errorifexists").partitionBy(*partition_by).parquet(self._next_path(name))
+
+    def folders(self, path: str) -> list[tuple[str, str]]:
+        """Name and path of each folder below a path."""
+        p, fs = self._fs(path)
+        return [(s.getPath().getName(), s.getPath().toString()) for s in fs.listStatus(p) if s.isDirectory()]
+
     def append(self, name: str, df: DataFrame, part: str | None = None) -> int:
         """Add rows to the newest version (a first version when none).
 
