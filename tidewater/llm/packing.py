@@ -100,7 +100,7 @@ def _cut(batches: Iterator[pa.RecordBatch], path: str, length: int) -> Iterator[
     tokenizer = word_tokenizer(path)
     names = ["doc_id", "piece", "start", "length", "ids_crc32"]
     for batch in batches:
-        for part in text_slices(batch, "text", 8 << 20):
+        for part in text_slices(batch, "text", 3 << 20):
             ids, starts = tokenizer.encode(part["text"])
             sizes = np.diff(starts)
             counts = -(-sizes // length)
