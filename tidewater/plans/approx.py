@@ -21,9 +21,9 @@ QUANTILE_ACCURACY = 10_000  # rank error at most n / 10,000
 
 
 def approx_distinct_buyers(products: DataFrame, carts: DataFrame) -> DataFrame:
+    """Buyers per category with a joined line; a sketch passes over null users, so a category with no others has 0."""
     per_product = (
-        carts.where(F.col("user_id").isNotNull())
-        .groupBy("product_id")
+        carts.groupBy("product_id")
         .agg(F.hll_sketch_agg("user_id", LG_K).alias("sketch"))
     )
     cats = products.select("product_id", "category").distinct()

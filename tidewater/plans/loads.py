@@ -306,7 +306,7 @@ def user_text_issues(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("r.id").alias("id"),
         (padded(first) | padded(last)).alias("name_padded"),
         (first.isNull() | last.isNull()).alias("name_missing"),
-        (postal.isNotNull() & ~postal.rlike(r"^[0-9]{5}$")).alias("postal_not_5_digits"),
+        (postal.isNotNull() & ~postal.rlike(r"^[0-9]{5}\z")).alias("postal_not_5_digits"),
         F.col("r.address").isNull().alias("address_missing"),
         (non_ascii(first) | non_ascii(last)).alias("non_ascii_name"),
     )
