@@ -40,6 +40,8 @@ def text_slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) ->
     for lo, hi in zip(cuts, cuts[1:]):
         if hi > lo:
             yield batch.slice(lo, hi - lo)
+    # Worker processes outlive their tasks, so freed memory goes back to the system.
+    pa.default_memory_pool().release_unused()
 
 
 def split_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
