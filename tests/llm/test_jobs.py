@@ -117,6 +117,14 @@ def test_mix_meets_its_targets(spark, tables):
     assert sum({source[r["doc_id"]]: r["target"] for r in rows}.values()) == pytest.approx(1.5 * sum(sizes.values()))
 
 
+def test_targets_of_weighted_sources(spark):
+    # a has 10 words, b 100, c 200 and null 90: 600 words by weights 3, 1, 2, 3 would give a 200, so it stops at 20.
+    # The other 580 go 1 : 2 : 3, which gives null 290; it stops at 180, and 400 are left for b and c.
+    docs = spark.createDataFrame([("a", 10), ("b", 100), ("c", 200), (None, 90)], "source string, n int").selectExpr("n as doc_id", "source", "repeat('w ', n) as text")
+    found = {r["source"]: (r["target"], r["taken"]) for r in mixing.mix_sources(docs, mixing.cycle_weights).collect()}
+    assert {s: (round(target, 6), taken) for s, (target, taken) in found.items()} == {"a": (20, 20), "b": (133.333333, 133), "c": (266.666667, 267), None: (180, 180)}
+
+
 def test_target_just_below_a_whole_copy(spark):
     docs = spark.createDataFrame([(i, "a b c d e", "small" if i < 2 else "large") for i in range(20)], "doc_id long, text string, source string")
     mixed = mixing.mix_sources(docs, lambda names: [90.3, 9.7], total_share=1).collect()
@@ -124,8 +132,11 @@ def test_target_just_below_a_whole_copy(spark):
     assert sum(r["taken"] for r in mixed) == 100
 
 
-@pytest.mark.parametrize("parts", [1, 7])
-def test_repeated_passages_go(spark, tables, parts):
+@pytest.mark.parametrize("parts, fan", [(1, 256), (7, 256), (7, 4)])
+def test_repeated_passages_go(spark, tables, monkeypatch, parts, fan):
+    monkeypatch.setattr(substrings, "FAN", fan)  # a small one sends windows to their buckets in several steps
+    if fan == 4:
+        monkeypatch.setattr(substrings, "CHARS_PER_BUCKET", 50_000)
     docs = sorted(rows_of(tables, "documents"), key=lambda d: d["doc_id"])
     spread = spark.read.parquet(f"{tables}/documents.parquet").repartition(parts)
     kept = substrings.remove_repeats(spread).select("doc_id", "n_words", "n_removed", "kept_sha256")

@@ -1,9 +1,11 @@
 """Nulls, empty and repeated rows, clashing columns and empty tables."""
 
 import os
+import re
 
 import pytest
 
+import corpus_pipeline
 from tidewater.llm import credentials, languages, mixing, neardup, packing, quality, substrings, topk, urls, warc
 
 DOCS = "doc_id long, text string, lang string, source string, size int, version string, id int, n int, key int"
@@ -49,6 +51,37 @@ def test_stated_results(odd, labels):
     assert mixing.repeat_documents(odd, mixing.cycle_weights).columns == [c for c in odd.columns if c != "size"]
 
 
+def test_names_that_the_jobs_use_themselves(spark):
+    names = ["doc_id", "text", "source", "lang", "plan", "_size", "draw", "c0", "lettered", "a.b", "score", "taken"]
+    docs = spark.createDataFrame([(1, "some words", "s", "en", *"12345678"), (2, "", None, None, *"12345678")], ", ".join(f"`{n}` {'long' if n == 'doc_id' else 'string'}" for n in names))
+    found = languages.identify(docs, None)
+    assert found.columns == [n for n in names if n not in ("text", "score")] + ["lang_pred", "score"]
+    assert {(r["a.b"], r["plan"], r["lang_pred"], r["score"]) for r in found.collect()} == {("6", "1", "und", 0.0)}
+    mixed = mixing.repeat_documents(docs, mixing.cycle_weights)
+    assert mixed.columns == names[:-1]
+    assert {(r["plan"], r["_size"], r["draw"], r["a.b"]) for r in mixed.collect()} == {("1", "2", "3", "6")}
+
+
+def test_texts_that_share_a_doc_id_are_not_lost(spark):
+    a, b = (" ".join(f"{c}{i}" for i in range(40)) for c in "ab")
+    docs = spark.createDataFrame([(1, b), (3, a), (3, b), (4, a), (5, b)], "doc_id long, text string")
+    kept = {tuple(r) for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()}
+    assert kept == {(1, b), (3, a), (3, b)}
+
+
+def test_many_secrets_in_one_text(spark):
+    # The checksums and passwords are made up for the test.
+    lines = [f"{i:032x} é{i} password={'x' * (8 + i % 9)}{i:016x}" for i in range(1500)]
+    text = "\n".join(lines)
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    hashes, words = re.compile("[0-9a-f]{16,}"), re.compile(r"password=(\w+)")
+    expected = sorted([(m.start(), 2, m.end()) for m in hashes.finditer(text)] + [(m.start(), 0, m.end()) for m in words.finditer(text)])
+    found = credentials.find_secrets(docs, credentials.BASE_RULES).first()["spans"]
+    assert [(s["start"], s["rank"], s["end"]) for s in found] == expected
+    masked = credentials.mask_secrets(docs, credentials.BASE_RULES).first()["text"]
+    assert masked == "\n".join(f"[hex] é{i} [assign]" for i in range(1500))
+
+
 def test_good_rows_are_kept_whole(odd, labels):
     kept = quality.keep_good(odd, labels)
     assert kept.columns == odd.columns and {r["doc_id"] for r in kept.collect()} == {r["doc_id"] for r in quality.judge(odd, labels).where("kept").collect()}
@@ -82,3 +115,12 @@ def test_odd_vectors(spark):
     found = [tuple(r) for r in topk.nearest(vectors, "vec_id = 0").orderBy("rank").collect()]
     assert found == [(0, 1, 5, 256 * 256 + 128 * 128), (0, 2, 4, 256 * 256), (0, 3, 7, 0)]
     assert topk.nearest(vectors.limit(0), "vec_id = 0").count() == 0
+    twice = spark.createDataFrame([(0, [1.0]), (0, [1.0]), (1, [2.0]), (1, [2.0]), (2, [1.0])], "vec_id long, embedding array<double>")
+    assert sorted(tuple(r)[:3] for r in topk.nearest(twice, "vec_id = 0").collect()) == [(0, 1, 1), (0, 2, 2)]
+
+
+def test_cut_archives_are_refused():
+    whole = warc.build_archive([warc.record(i, "http://a.com", b"x" * 9000 * i, None, "2026-06-01T00:00:00Z") for i in range(3)])
+    assert [len(block) > 9000 * i for i, (_, block) in enumerate(warc.read_archive(whole))] == [True] * 3
+    with pytest.raises(ValueError):
+        list(warc.read_archive(whole[:-5]))

@@ -8,6 +8,7 @@ All work on texts is done by built-in SQL functions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from re import _constants as op
 from re import _parser
 from typing import NamedTuple
@@ -35,6 +36,9 @@ MORE_RULES = [
     Rule("forge", r"gh[pousr]_[A-Za-z0-9]{36,}"),
 ]
 MOST_STRINGS = 64
+# Running sums over a text's matches are taken in strides, since each step copies what it has found so far.
+STRIDE = 256
+SPANS = "array<struct<start:int,rank:int,kind:string,end:int>>"
 
 # A query is a trigram, a pair ("and" | "or", parts), or None when any text may match.
 
@@ -113,24 +117,45 @@ def _holds(query, held: Column) -> Column:
     return whole
 
 
-def _spans(text: Column, order: int, rule: Rule) -> Column:
-    """Matches of a rule with their places, from the lengths of what lies between them."""
+def _bind(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed once."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _strides(items: Column) -> Column:
+    return F.transform(F.sequence(F.lit(0), F.floor(F.size(items) / STRIDE).cast("int")), lambda i: F.slice(items, i * STRIDE + 1, F.lit(STRIDE)))
+
+
+def _running(strides: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """0, then the outcome after each stride."""
+    return F.aggregate(strides, F.array(F.lit(0)), lambda seen, stride: F.concat(seen, F.array(combine(F.element_at(seen, -1), stride))))
+
+
+def _matches(text: Column, rule: Rule) -> Column:
+    """Size of each match of a rule, the gap before it, and whether it is long enough."""
     pattern = F.lit(rule.pattern)
     sizes = F.transform(F.regexp_extract_all(text, pattern, F.lit(0)), F.length)
     values = F.transform(F.regexp_extract_all(text, pattern, F.lit(rule.group)), F.length)
     gaps = F.transform(F.split(text, rule.pattern, -1), F.length)
-    kind = "array<struct<start:int,rank:int,kind:string,end:int>>"
-    empty = F.struct(F.lit(0).alias("at"), F.array().cast(kind).alias("found"))
+    found = F.arrays_zip(F.slice(gaps, 1, F.size(sizes)).alias("gap"), sizes.alias("size"), values.alias("value"))
+    return F.when(text.rlike(rule.pattern), found).otherwise(F.array().cast("array<struct<gap:int,size:int,value:int>>"))
+
+
+def _spans(rule: Column) -> Column:
+    """Places of the matches of a rule, from their sizes and gaps."""
 
     def step(state: Column, match: Column) -> Column:
         start = state["at"] + match["gap"]
         end = start + match["size"]
-        span = F.array(F.struct(start.alias("start"), F.lit(order).alias("rank"), F.lit(rule.kind).alias("kind"), end.alias("end")))
-        return F.struct(end.alias("at"), F.when(match["value"] >= rule.least, F.concat(state["found"], span)).otherwise(state["found"]).alias("found"))
+        span = F.array(F.struct(start.alias("start"), rule["rank"].alias("rank"), rule["kind"].alias("kind"), end.alias("end")))
+        return F.struct(end.alias("at"), F.when(match["value"] >= rule["least"], F.concat(state["found"], span)).otherwise(state["found"]).alias("found"))
+
+    def located(strides: Column, starts: Column) -> Column:
+        state = lambda i: F.struct(starts[i].alias("at"), F.array().cast(SPANS).alias("found"))
+        return F.flatten(F.transform(strides, lambda stride, i: F.aggregate(stride, state(i), step, lambda last: last["found"])))
 
-    matches = F.arrays_zip(F.slice(gaps, 1, F.size(sizes)).alias("gap"), sizes.alias("size"), values.alias("value"))
-    found = F.aggregate(matches, empty, step, lambda state: state["found"])
-    return F.when(text.rlike(rule.pattern), found).otherwise(F.array().cast(kind))
+    total = lambda at, stride: F.aggregate(stride, at, lambda end, match: end + match["gap"] + match["size"])
+    return _bind(_strides(rule["matches"]), lambda strides: _bind(_running(strides, total), lambda starts: located(strides, starts)))
 
 
 def _candidates(docs: DataFrame, queries: list) -> DataFrame:
@@ -151,12 +176,13 @@ def _with_spans(docs: DataFrame, rules: list[Rule]) -> DataFrame:
     if any(query is not None for query in queries):
         same = F.expr("d.row.doc_id <=> c.doc_id and d.version = c.version")
         rows = rows.alias("d").join(_candidates(docs, queries).alias("c"), same, "left").select("d.*", "c.rules")
-    none = F.array().cast("array<struct<start:int,rank:int,kind:string,end:int>>")
-    found = [none]
+    found = []
     for i, rule in enumerate(rules):
-        spans = _spans(F.coalesce("row.text", F.lit("")), i, rule)
-        found.append(spans if queries[i] is None else F.when(F.array_contains("rules", i), spans).otherwise(none))
-    return rows.select("row", "version", F.array_sort(F.concat(*found)).alias("spans"))
+        matches = _matches(F.coalesce("row.text", F.lit("")), rule)
+        matches = matches if queries[i] is None else F.when(F.array_contains("rules", i), matches)
+        found.append(F.struct(F.lit(i).alias("rank"), F.lit(rule.kind).alias("kind"), F.lit(rule.least).alias("least"), matches.alias("matches")))
+    found = F.filter(F.array(*found), lambda rule: F.size(rule["matches"]) > 0)
+    return rows.select("row", "version", F.array_sort(F.flatten(F.transform(found, _spans))).alias("spans"))
 
 
 def find_secrets(docs: DataFrame, rules: list[Rule]) -> DataFrame:
@@ -176,12 +202,27 @@ def mask_secrets(docs: DataFrame, rules: list[Rule]) -> DataFrame:
     Overlapping secrets are replaced as one, named after the first.  A null
     text stays null.
     """
-    masked = F.expr("""
-        aggregate(spans, struct(0 as at, '' as done),
-          (a, x) -> struct(
-            greatest(a.at, x.end) as at,
-            if(x.start >= a.at, concat(a.done, substr(row.text, a.at + 1, x.start - a.at), '[', x.kind, ']'), a.done) as done),
-          a -> concat(a.done, substr(row.text, a.at + 1)))""")
+    text = F.col("row.text")
+    last_end = lambda end, stride: F.greatest(end, F.array_max(F.transform(stride, lambda span: span["end"])))
+
+    def part(stride: Column, begin: Column, end: Column) -> Column:
+        """The text between two ends with the secrets of a stride replaced."""
+
+        def step(piece: Column, state: Column, span: Column) -> Column:
+            before = F.substr(piece, state["at"] - begin + 1, span["start"] - state["at"])
+            more = F.concat(state["done"], before, F.lit("["), span["kind"], F.lit("]"))
+            done = F.when(span["start"] >= state["at"], more).otherwise(state["done"])
+            return F.struct(F.greatest(state["at"], span["end"]).alias("at"), done.alias("done"))
+
+        start = F.struct(begin.alias("at"), F.lit("").alias("done"))
+        return _bind(F.substr(text, begin + 1, end - begin), lambda piece: F.aggregate(stride, start, lambda state, span: step(piece, state, span), lambda state: state["done"]))
+
+    def joined(strides: Column, ends: Column) -> Column:
+        parts = F.transform(strides, lambda stride, i: part(stride, ends[i], ends[i + 1]))
+        return F.concat(F.array_join(parts, ""), F.substr(text, F.element_at(ends, -1) + 1))
+
+    masked = _bind(_strides(F.col("spans")), lambda strides: _bind(_running(strides, last_end), lambda ends: joined(strides, ends)))
+    masked = F.when(F.size("spans") > 0, masked).otherwise(text)
     return _with_spans(docs, rules).select(*[masked.alias("text") if c.lower() == "text" else F.col(f"row.`{c}`") for c in docs.columns])
 
 

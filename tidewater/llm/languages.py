@@ -14,8 +14,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
-from tidewater.llm.shared import text_slices
+from tidewater.llm.shared import quoted, text_slices
 
 WINDOW = 256
 WIDTHS = (2, 3, 4)
@@ -114,15 +115,15 @@ def _training_windows(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[
 def train(labelled: DataFrame, docs_per_language: int = 400, windows_per_doc: int = 6) -> ByteNetwork | None:
     """Fit the network on rows of text and lang.
 
-    It sees about ``docs_per_language`` documents of each language, chosen by
-    a hash of the text, and ``windows_per_doc`` windows of each, so what the
-    driver gathers doesn't grow with the corpus.  Null when nothing is labelled.
+    It sees about ``docs_per_language`` different texts of each language, chosen
+    by a hash, and ``windows_per_doc`` windows of each, so what the driver
+    gathers doesn't grow with the corpus.  Null when nothing is labelled.
     """
     labelled = labelled.where(r"lang is not null and text rlike '\\p{L}'")
-    counts = labelled.groupBy("lang").count()
+    counts = labelled.groupBy("lang").agg(F.approx_count_distinct(F.xxhash64("text")).alias("count"))
     share = F.lit(float(docs_per_language)) / F.col("count")
     chosen = labelled.join(F.broadcast(counts), "lang").where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000)
-    sample = chosen.select("lang", "text").mapInArrow(lambda b: _training_windows(b, windows_per_doc), "lang string, window binary")
+    sample = chosen.select("lang", "text").distinct().mapInArrow(lambda b: _training_windows(b, windows_per_doc), "lang string, window binary")
     rows = sorted((r["lang"], bytes(r["window"])) for r in sample.collect())
     if not rows:
         return None
@@ -135,8 +136,10 @@ def identify(docs: DataFrame, network: ByteNetwork | None) -> DataFrame:
     """``docs`` with lang_pred and score, from the mean over all windows of the whole text.
 
     A text that is null or has no letter, or any text without a network, gets
-    ``und`` with score 0.
+    ``und`` with score 0.  The text itself is left out, and columns of ``docs``
+    named lang_pred or score are replaced.
     """
+    own = [f for f in docs.schema if f.name.lower() not in ("text", "lang_pred", "score")]
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -152,12 +155,13 @@ def identify(docs: DataFrame, network: ByteNetwork | None) -> DataFrame:
                     seen = np.unique(owner)
                     names[seen] = np.array(network.names, object)[total[seen].argmax(1)]
                     scores[seen] = total[seen].max(1) / total[seen].sum(1)
-                keep = [part[c] for c in part.schema.names if c not in ("text", "lettered")]
-                yield pa.RecordBatch.from_arrays([*keep, pa.array(names, pa.string()), pa.array(scores)], names=[c for c in part.schema.names if c not in ("text", "lettered")] + ["lang_pred", "score"])
+                yield pa.RecordBatch.from_arrays([*part.columns[: len(own)], pa.array(names, pa.string()), pa.array(scores)], names=result.names)
 
-    rows = docs.withColumn("lettered", F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)))
-    kept = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema if f.name != "text")
-    return rows.mapInArrow(predict, f"{kept}, lang_pred string, score double")
+    # Within the job, columns go by number, so that no name can clash.
+    result = StructType([StructField(f"c{i}", f.dataType) for i, f in enumerate(own)]).add("lang_pred", "string").add("score", "double")
+    lettered = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
+    rows = docs.select(*[F.col(quoted(f.name)).alias(f"c{i}") for i, f in enumerate(own)], "text", lettered.alias("lettered"))
+    return rows.mapInArrow(predict, result).toDF(*[f.name for f in own], "lang_pred", "score")
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

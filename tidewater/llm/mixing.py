@@ -11,7 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidewater.llm.shared import WORD, stash
+from tidewater.llm.shared import WORD, quoted, stash
 
 BUCKETS = 4096
 ADDED = {"size", "source_size", "target", "taken", "copies", "partial"}
@@ -71,13 +71,15 @@ def mix_sources(docs: DataFrame, weigh: Callable[[list[str | None]], list[float]
     plan = plan.join(last, F.expr("mixed <=> ended"), "left").select(F.struct("*").alias("plan"))
 
     own = [c for c in docs.columns if c.lower() not in ADDED]
-    joined = docs.select(*own, *[x.alias(f"_{name}") for name, x in drawn.items()]).join(F.broadcast(plan), F.expr("source <=> plan.mixed"))
-    place = F.struct(F.pmod("_draw", F.lit(BUCKETS)), F.col("_draw"))
+    # Columns go by number here, so that no name can clash.
+    numbered = [F.col(quoted(c)).alias(f"c{i}") for i, c in enumerate(own)]
+    joined = docs.select(*numbered, F.col("source").alias("origin"), *[x.alias(name) for name, x in drawn.items()]).join(F.broadcast(plan), F.expr("origin <=> plan.mixed"))
+    place = F.struct(F.pmod("draw", F.lit(BUCKETS)), F.col("draw"))
     end = F.struct("plan.bucket", "plan.last")
-    partial = F.when(F.col("plan.last").isNull() | (place > end), 0).when(place < end, F.col("_size")).otherwise(F.least("plan.rest", "_size"))
+    partial = F.when(F.col("plan.last").isNull() | (place > end), 0).when(place < end, F.col("size")).otherwise(F.least("plan.rest", "size"))
     partial = F.when(F.col("plan.extra") > 0, partial).otherwise(0).cast("long")
-    taken = F.col("_size") * F.col("plan.copies") + partial
-    return joined.select(*own, F.col("_size").alias("size"), "plan.source_size", "plan.target", taken.alias("taken"), "plan.copies", partial.alias("partial"))
+    taken = F.col("size") * F.col("plan.copies") + partial
+    return joined.select(*[F.col(f"c{i}").alias(c) for i, c in enumerate(own)], "size", "plan.source_size", "plan.target", taken.alias("taken"), "plan.copies", partial.alias("partial"))
 
 
 def repeat_documents(docs: DataFrame, weigh: Callable[[list[str | None]], list[float]]) -> DataFrame:
@@ -92,7 +94,7 @@ def repeat_documents(docs: DataFrame, weigh: Callable[[list[str | None]], list[f
     extra = F.when((F.col("partial") > 0) & (F.col("partial") * 2 >= F.col("size")), 1).otherwise(0)
     times = F.greatest(F.col("copies") + extra, F.when(F.col("size") == 0, 1).otherwise(0))
     mixed = mixed.withColumn("taken", F.explode(F.array_repeat(F.lit(0), times)))
-    return mixed.select([c for c in docs.columns if c.lower() not in ADDED])
+    return mixed.select([quoted(c) for c in docs.columns if c.lower() not in ADDED])
 
 
 def cycle_weights(names: list[str | None]) -> list[float]:

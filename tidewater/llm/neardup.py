@@ -182,7 +182,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 
     Letters A-Z are folded.  A null or empty text has no shingles and stands
     alone.  Rows with a null doc_id stand alone with a null component and are
-    kept.  Rows that share a doc_id are one document with the groups of all.
+    kept.  Rows that share a doc_id but not the text also share the links found
+    under that id, and each gets the group of its own text.
     """
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long"), "text")
@@ -226,8 +227,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     members = families.unionByName(families.select(F.col("component").alias("id"), "component").distinct())
     members = members.join(linked.withColumnRenamed("component", "linked"), "id", "left").withColumn("linked", F.coalesce("linked", "id"))
     members = members.join(classes.select("id", "n"), "id")
-    split = members.groupBy("component").agg(F.min("linked").alias("lo"), F.max("linked").alias("hi"), F.sum("n").alias("total")).where("lo < hi")
-    split = split.select("component", F.ceil(F.col("total") / BLOCK_SHINGLES).cast("int").alias("blocks"))
+    fill = F.greatest(F.sum("n") / BLOCK_SHINGLES, F.count("*") / BLOCK_MEMBERS)
+    split = members.groupBy("component").agg(F.min("linked").alias("lo"), F.max("linked").alias("hi"), F.ceil(fill).cast("int").alias("blocks")).where("lo < hi")
+    split = split.select("component", "blocks")
     met = _block_pairs(members.join(split, "component").join(sets, "id"), "component", "linked", "shingles")
 
     def links(block_pair: pa.Table) -> pa.Table:

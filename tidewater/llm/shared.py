@@ -20,6 +20,11 @@ WORD = r"[^\x20\x09-\x0D]+"
 SLICE_BYTES = 6 << 20
 
 
+def quoted(name: str) -> str:
+    """A column name that may hold dots or back-ticks, as Spark reads it."""
+    return f"`{name.replace('`', '``')}`"
+
+
 def stash(df: DataFrame, label: str) -> DataFrame:
     """Write a table to the shared work folder and read it back.
 

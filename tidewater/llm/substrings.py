@@ -20,6 +20,9 @@ from pyspark.sql import functions as F
 from tidewater.llm.shared import mix, split_words, text_slices, window_hashes, windows_within, word_hashes
 
 CHARS_PER_BUCKET = 8_000_000
+# A task writes its windows to at most so many buckets; more are reached in further steps.
+FAN = 256
+GATHERED_BYTES = 32 << 20
 PACKED = "bucket int, known boolean, hashes binary, ids binary, versions binary, counts binary, places binary"
 SCHEMA = pa.schema([("bucket", pa.int32()), ("known", pa.bool_()), *[(c, pa.binary()) for c in ("hashes", "ids", "versions", "counts", "places")]])
 SPANS = pa.list_(pa.struct([("begin", pa.int64()), ("end", pa.int64())]))
@@ -53,6 +56,52 @@ def _unpack(row: dict) -> tuple[np.ndarray, ...]:
     return np.frombuffer(row["hashes"], np.uint64), spread("ids", np.int64), spread("versions", np.int32), places
 
 
+def _deal(buckets: int, hashes: np.ndarray | None, ids: np.ndarray, versions: np.ndarray, places: np.ndarray) -> list[dict]:
+    """Windows in order of document and place as a row per bucket: by hash or, when known to repeat, by document."""
+    value = mix(ids.astype(np.uint64)) if hashes is None else hashes
+    bucket = ((value >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
+    order = np.argsort(bucket, kind="stable")
+    cuts = np.append(np.flatnonzero(np.diff(bucket[order], prepend=-1)), len(order)).tolist()
+    parts = [order[lo:hi] for lo, hi in zip(cuts, cuts[1:])]
+    sent = lambda part: np.empty(0, np.uint64) if hashes is None else hashes[part]
+    return [_pack(int(bucket[part[0]]), hashes is None, sent(part), ids[part], versions[part], places[part]) for part in parts]
+
+
+def _deal_again(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
+    """Gather small rows of a bucket, which follow each other, and deal them to more buckets."""
+
+    def dealt(held: list[dict]) -> pa.RecordBatch:
+        rows = []
+        for known in (False, True):
+            if some := [_unpack(row) for row in held if row["known"] == known]:
+                hashes, ids, versions, places = map(np.concatenate, zip(*some))
+                order = np.lexsort((places, versions, ids))
+                rows += _deal(buckets, None if known else hashes[order], ids[order], versions[order], places[order])
+        return pa.RecordBatch.from_pylist(rows, SCHEMA)
+
+    held, size = [], 0
+    for batch in batches:
+        for i in range(len(batch)):
+            row = batch.slice(i, 1).to_pylist()[0]
+            if held and (row["bucket"] != held[0]["bucket"] or size > GATHERED_BYTES):
+                yield dealt(held)
+                held, size = [], 0
+            held.append(row)
+            size += len(row["hashes"]) + 8 * int(np.frombuffer(row["counts"], np.int32).sum())
+    if held:
+        yield dealt(held)
+
+
+def _spread(packed: DataFrame, buckets: int) -> DataFrame:
+    """Take rows from the first ``FAN`` buckets to all, so that no task writes a tiny row to each bucket of a large corpus."""
+    level = min(buckets, FAN)
+    while level < buckets:
+        share = F.pmod(F.xxhash64("ids", "places"), F.lit(-(-buckets // level)))
+        level = min(level * FAN, buckets)
+        packed = packed.repartition("bucket", share).sortWithinPartitions("bucket").mapInArrow(partial(_deal_again, buckets=level), PACKED)
+    return packed
+
+
 def _hash_windows(batches: Iterator[pa.RecordBatch], size: int, buckets: int) -> Iterator[pa.RecordBatch]:
     """Windows to be counted, by bucket of their hash.
 
@@ -73,15 +122,10 @@ def _hash_windows(batches: Iterator[pa.RecordBatch], size: int, buckets: int) ->
             new = np.ones(len(order), bool)
             new[1:] = ranked[1:] != ranked[:-1]
             least = ids[order[np.flatnonzero(new)]][np.cumsum(new) - 1]
-            repeats = ids[order] > least
-            bucket = (ranked >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
-            cuts = np.searchsorted(bucket, np.arange(buckets + 1))
-            rows = []
-            for b, (lo, hi) in enumerate(zip(cuts[:-1].tolist(), cuts[1:].tolist())):
-                for known in (False, True):
-                    if len(chosen := np.sort(order[lo:hi][repeats[lo:hi] == known])):
-                        sent = np.empty(0, np.uint64) if known else keys[chosen]
-                        rows.append(_pack(b, known, sent, ids[chosen], versions[chosen], places[chosen]))
+            known = np.empty(len(order), bool)
+            known[order] = ids[order] > least
+            rows = _deal(buckets, keys[~known], ids[~known], versions[~known], places[~known])
+            rows += _deal(buckets, None, ids[known], versions[known], places[known])
             yield pa.RecordBatch.from_pylist(rows, SCHEMA)
 
 
@@ -107,11 +151,8 @@ def _repeated(table: pa.Table, groups: int) -> pa.Table:
             order = order[ids[order] > ids[order[np.flatnonzero(new)]][np.cumsum(new) - 1]]
         found.append((ids[order], versions[order], places[order]))
     ids, versions, places = map(np.concatenate, zip(*found))
-    group = (mix(ids.astype(np.uint64)) % np.uint64(groups)).astype(np.int64)
-    order = np.lexsort((places, versions, ids, group))
-    cuts = np.append(np.flatnonzero(np.diff(group[order], prepend=-1)), len(order)).tolist()
-    rows = [_pack(int(group[order[lo]]), True, np.empty(0, np.uint64), *(x[order[lo:hi]] for x in (ids, versions, places))) for lo, hi in zip(cuts, cuts[1:])]
-    return pa.Table.from_pylist(rows, SCHEMA)
+    order = np.lexsort((places, versions, ids))
+    return pa.Table.from_pylist(_deal(groups, None, ids[order], versions[order], places[order]), SCHEMA)
 
 
 def _merge(table: pa.Table, size: int) -> pa.Table:
@@ -169,16 +210,18 @@ def remove_repeats(docs: DataFrame, size: int = 50, with_text: bool = True) -> D
     docs = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.hash("text"), F.lit(0)).alias("version"), "text")
     chars = docs.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
     buckets = chars // CHARS_PER_BUCKET + docs.sparkSession.sparkContext.defaultParallelism
-    packed = docs.where("doc_id is not null and text is not null").mapInArrow(partial(_hash_windows, size=size, buckets=buckets), PACKED)
+    first = min(buckets, FAN)
+    packed = docs.where("doc_id is not null and text is not null").mapInArrow(partial(_hash_windows, size=size, buckets=first), PACKED)
 
     def repeated(bucket: pa.Table) -> pa.Table:
-        return _repeated(bucket, buckets)
+        return _repeated(bucket, first)
 
     def merged(group: pa.Table) -> pa.Table:
         return _merge(group, size)
 
     spans = "removed array<struct<begin: long, end: long>>"
-    removed = packed.groupBy("bucket").applyInArrow(repeated, PACKED).groupBy("bucket").applyInArrow(merged, f"doc_id long, version int, {spans}")
+    found = _spread(packed, buckets).groupBy("bucket").applyInArrow(repeated, PACKED)
+    removed = _spread(found, buckets).groupBy("bucket").applyInArrow(merged, f"doc_id long, version int, {spans}")
     schema = f"doc_id long, n_words long, n_removed long, {spans}, kept_sha256 string, text string"
     return docs.join(removed, ["doc_id", "version"], "left").select("doc_id", "text", "removed").mapInArrow(partial(_remove, with_text=with_text), schema)
 

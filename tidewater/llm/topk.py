@@ -109,7 +109,8 @@ def nearest(vectors: DataFrame, is_query: str, k: int = 5) -> DataFrame:
     floor(256 * x).  Returns query_id, rank from 1, vec_id and score; ties go
     to the smaller vec_id and a row doesn't find its own id.  Rows with a null
     id, and vectors that are null or hold null, NaN or infinite components,
-    take no part; shorter vectors count as ending in zeros.
+    take no part; shorter vectors count as ending in zeros.  Rows that share a
+    vec_id count as one vector, the first of them in byte order.
 
     Queries are sent to the shards in blocks of at most about 32,000, so what
     is broadcast stays bounded.  A first look at one shard gives each query a
@@ -117,7 +118,7 @@ def nearest(vectors: DataFrame, is_query: str, k: int = 5) -> DataFrame:
     """
     spark = vectors.sparkSession
     sound = "vec_id is not null and embedding is not null and forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('infinity'))"
-    packed = stash(vectors.where(sound).select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>")).mapInArrow(_pack, "vec_id long, packed binary"), "vectors")
+    packed = stash(vectors.where(sound).select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>")).mapInArrow(_pack, "vec_id long, packed binary").groupBy("vec_id").agg(F.min("packed").alias("packed")), "vectors")
     rows, width, asked = packed.agg(F.count("*"), F.max(F.octet_length("packed")), F.count(F.when(F.expr(is_query), 1))).first()
     width, shards, blocks = (width or 0) // 8, rows // SHARD_ROWS + 1, asked // QUERY_BLOCK + 1
     sharded = packed.repartition(shards, F.xxhash64("vec_id"))
@@ -149,7 +150,8 @@ def nearest(vectors: DataFrame, is_query: str, k: int = 5) -> DataFrame:
         kth = seen.groupBy("query_id").agg(F.count("*").alias("n"), F.min("score").alias("kth")).where(f"n >= {k}").toPandas()
         start = start.copy()
         start[np.searchsorted(own, kth["query_id"].to_numpy(np.int64))] = kth["kth"].to_numpy(np.int64)
-        results.append(sharded.mapInArrow(lambda b, s=search, f=start: s(b, f), schema))
+        # Once a block's matches are stored, nothing holds on to its queries.
+        results.append(stash(sharded.mapInArrow(lambda b, s=search, f=start: s(b, f), schema), "matches"))
     if not results:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score long")
     every = results[0]

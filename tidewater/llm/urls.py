@@ -43,6 +43,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame) -> DataFrame:
     host_key, full_key = F.xxhash64("rule_host"), F.xxhash64("rule_host", "rule_path")
     bloom = BlockedBloomFilter(rules.select(F.explode(F.array(host_key, full_key)).alias("key")))
     lengths = sorted(r[0] for r in rules.select(F.length("rule_path")).distinct().collect())
+    longest = rules.agg(F.max(F.size(F.split("rule_host", r"\.")))).first()[0] or 1
 
     @F.pandas_udf("boolean")
     def may_be_listed(keys: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -51,7 +52,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame) -> DataFrame:
 
     host, path = host_and_path(F.col("url"))
     parts = F.split("host", r"\.")
-    suffixes = F.transform(F.sequence(F.lit(1), F.size(parts)), lambda i: F.array_join(F.slice(parts, i, F.size(parts)), "."))
+    suffixes = F.transform(F.sequence(F.greatest(F.size(parts) - longest + 1, F.lit(1)), F.size(parts)), lambda i: F.array_join(F.slice(parts, i, F.size(parts)), "."))
     cuts = F.filter(F.array(*map(F.lit, lengths)) if lengths else F.array().cast("array<int>"), lambda n: n <= F.length("path"))
     urls = pages.select("url").where("url is not null").distinct().select("url", host.alias("host"), path.alias("path"))
     hosts = urls.withColumn("rule_host", F.explode(suffixes)).where(may_be_listed(F.xxhash64("rule_host")))

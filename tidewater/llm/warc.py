@@ -68,12 +68,16 @@ def read_archive(data: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
     if magic != DICTIONARY_FRAME:
         raise ValueError("the archive doesn't begin with a dictionary")
     reader = zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(data[8 : 8 + size]))
-    rest = memoryview(data)[8 + size :]
-    while len(rest):
-        frame = reader.decompressobj()
-        text = frame.decompress(rest)
-        rest = rest[len(rest) - len(frame.unused_data) :]
-        head, _, block = text.partition(b"\r\n\r\n")
+    view, at = memoryview(data), 8 + size
+    while at < len(view):
+        frame, parts, step = reader.decompressobj(), [], 4096
+        while not frame.eof:
+            if at >= len(view):
+                raise ValueError("the archive ends within a record")
+            parts.append(frame.decompress(view[at : at + step]))
+            at, step = min(at + step, len(view)), 2 * step
+        at -= len(frame.unused_data)
+        head, _, block = b"".join(parts).partition(b"\r\n\r\n")
         fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
         fields = {name.lower(): value for name, value in fields.items()}
         yield fields, block[: int(fields["content-length"])]
@@ -111,7 +115,10 @@ def write_archives(pages: DataFrame, date: str = "2026-06-01T00:00:00Z") -> Data
     large = F.octet_length("html") >= LEAST_REVISIT_BYTES
     rows = rows.withColumn("digest", F.when(large, F.sha2("html", 256)))
     holders = rows.where("digest is not null").groupBy("digest").agg(F.max("page_id").alias("holder"), F.count("*").alias("n")).where("n > 1 and holder is not null")
-    rows = rows.join(holders, "digest", "left").withColumn("refers_to", F.when(~F.col("page_id").eqNullSafe(F.col("holder")), F.col("holder")))
+    # Small pages have no digest; in the join they would all meet in one task.
+    small = rows.where("digest is null").withColumn("holder", F.lit(None).cast("long"))
+    rows = rows.where("digest is not null").join(holders.drop("n"), "digest", "left").unionByName(small)
+    rows = rows.withColumn("refers_to", F.when(~F.col("page_id").eqNullSafe(F.col("holder")), F.col("holder")))
     return stash(rows.select("page_id", "url", "html", "refers_to").mapInArrow(partial(_write, date=date), "name string, records long, content binary"), "archives")
 
 
