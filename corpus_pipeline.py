@@ -30,8 +30,14 @@ def reject_junk(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the first document of each group of near-duplicates."""
-    copies = near_duplicates(docs).where("not kept").select("doc_id")
+    """Keep the first document of each group of near-duplicates.
+
+    Where rows of different texts share a doc_id, all of them stay, since the
+    id doesn't tell which of the texts is the copy.
+    """
+    text = F.coalesce(F.xxhash64("text"), F.lit(0))
+    shared = docs.groupBy("doc_id").agg(F.min(text).alias("lo"), F.max(text).alias("hi")).where("lo <> hi")
+    copies = near_duplicates(docs).where("not kept").select("doc_id").join(shared, "doc_id", "left_anti")
     return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
 
