@@ -144,6 +144,17 @@ class Warehouse:
     def count(self, name: str) -> int:
         return self.read(name).count()
 
+    def largest(self, name: str, key: str) -> DataFrame:
+        """Largest value of a column, taken from the statistics in the files' footers; no rows are read."""
+        paths = self.current_paths(name)
+        if not paths:
+            raise TableMissing(name)
+        # Only Spark's newer Parquet reader does this; a session of its own keeps the setting from other reads.
+        session = self.spark.newSession()
+        session.conf.set("spark.sql.sources.useV1SourceList", "")
+        session.conf.set("spark.sql.parquet.aggregatePushdown", "true")
+        return session.read.parquet(*paths).agg(F.max(key).alias("largest"))
+
     def max_key(self, name: str, key: str) -> int:
         """Largest key in the table, 0 when empty (the high-water mark).
 
@@ -151,10 +162,9 @@ class Warehouse:
         an unreadable target is never mistaken for an empty one.
         """
         try:
-            df = self.read(name)
+            value = self.largest(name, key).first()[0]
         except TableMissing:
             return 0
-        value = df.agg(F.max(key)).first()[0]
         return int(value) if value is not None else 0
 
     def is_empty(self, name: str) -> bool:
