@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import uuid
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -144,16 +145,20 @@ class Warehouse:
     def count(self, name: str) -> int:
         return self.read(name).count()
 
+    @cached_property
+    def _footers(self) -> SparkSession:
+        """A session whose Parquet reader answers from footers; its settings don't touch other reads."""
+        session = self.spark.newSession()
+        session.conf.set("spark.sql.sources.useV1SourceList", "")
+        session.conf.set("spark.sql.parquet.aggregatePushdown", "true")
+        return session
+
     def largest(self, name: str, key: str) -> DataFrame:
         """Largest value of a column, taken from the statistics in the files' footers; no rows are read."""
         paths = self.current_paths(name)
         if not paths:
             raise TableMissing(name)
-        # Only Spark's newer Parquet reader does this; a session of its own keeps the setting from other reads.
-        session = self.spark.newSession()
-        session.conf.set("spark.sql.sources.useV1SourceList", "")
-        session.conf.set("spark.sql.parquet.aggregatePushdown", "true")
-        return session.read.parquet(*paths).agg(F.max(key).alias("largest"))
+        return self._footers.read.parquet(*paths).agg(F.max(key).alias("largest"))
 
     def max_key(self, name: str, key: str) -> int:
         """Largest key in the table, 0 when empty (the high-water mark).
