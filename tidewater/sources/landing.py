@@ -1,7 +1,7 @@
 """The raw zone: envelopes landed unchanged as JSON lines.
 
 Layout: ``<root>/<entity>/load_kind=<baseline|incremental>/batch=<label>/``,
-one JSON object per envelope.  Spark's commit protocol publishes a batch's
+one JSON object per envelope, compressed.  Spark's commit protocol publishes a batch's
 files together and marks it with ``_SUCCESS``; readers only take batches that
 carry the marker.  Timestamps are written to the microsecond so that reading
 a landed envelope back with the feed's schema returns exactly the stored
@@ -21,6 +21,8 @@ from tidewater.specs import EntitySpec
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 JSON_OPTIONS = {"timestampFormat": TIMESTAMP_FORMAT, "ignoreNullFields": "false"}
+# A compressed file is read by one task, so a large batch is cut into several.
+STORAGE_OPTIONS = {"compression": "snappy", "maxRecordsPerFile": "4000"}
 
 
 def _fs(spark: SparkSession, path: str):
@@ -68,7 +70,7 @@ def land_envelopes(envelopes: DataFrame, spec: EntitySpec, root: str, kind: str,
         attempt += 1
         path = f"{first}.{attempt}"
     obs = Observation(f"land_{spec.name}")
-    envelopes.observe(obs, *counts).write.mode("errorifexists").options(**JSON_OPTIONS).json(path)
+    envelopes.observe(obs, *counts).write.mode("errorifexists").options(**JSON_OPTIONS, **STORAGE_OPTIONS).json(path)
     stats = obs.get
     _publish(spark, root, spec, path)
     return path, int(stats["pages"]), int(stats["records"])
