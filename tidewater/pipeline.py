@@ -125,23 +125,26 @@ class Pipeline:
         in the same pass, and warn of them."""
         nulls = Observation(f"nulls_{name}")
         rows = self.wh.replace(name, batch.observe(nulls, *[F.count_if(F.col(c).isNull()).alias(c) for c in batch.columns]))
+        if not rows:
+            return 0
         self.null_counts[spec.name] = {c: int(n) for c, n in nulls.get.items()}
         if any(self.null_counts[spec.name].values()):
             logging.getLogger(__name__).warning("nulls in required columns of %s: %s", spec.table, self.null_counts[spec.name])
         return rows
 
     def load(self, spec: EntitySpec, batch: DataFrame, mark: int) -> int:
-        """Empty batch: nothing.  Empty target: overwrite it.  Otherwise stage
-        the batch and upsert it on the key; when every staged key is above the
-        mark (always so under the id rule) the upsert is a plain append."""
-        if batch.isEmpty():
-            return 0
+        """Empty target: overwrite it.  Otherwise stage the batch and upsert it
+        on the key; when every staged key is above the mark (always so under
+        the id rule) the upsert is a plain append.  The batch is computed once,
+        and an empty one leaves the target as it is."""
         if self.strict:
             # A null in any required column aborts the write; the old version stays.
             batch = enforce_required(batch)
         if self.wh.is_empty(spec.table):
             return self.store(spec, spec.table, batch)
         staged = self.store(spec, spec.staging_table, batch)
+        if not staged:
+            return 0
         source = self.wh.read(spec.staging_table, spec.table_schema)
         low = source.agg(F.min(spec.key)).first()[0]
         if low is not None and low > mark:
@@ -190,7 +193,7 @@ class Pipeline:
             if run.status == "FAILED":
                 continue
             try:
-                landed = read_landed(self.spark, run.landed_path, spec)
+                landed = read_landed(self.spark, run.landed_path, spec.to_load)
                 run.mark_before, batch = self.transform(spec, landed, run_ts)
                 lease.confirm()
                 run.rows_loaded = run.clean_rows = self.load(spec, batch, run.mark_before)

@@ -43,7 +43,7 @@ def land_raw_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed envelopes read back from the raw zone."""
     pipe = _pipeline(spark, tables_dir, "land", reports=False)
     parts = [
-        read_raw_zone(spark, pipe.raw_root, spec).select(
+        read_raw_zone(spark, pipe.raw_root, spec.only()).select(
             F.lit(spec.name).alias("data_type"), "snapshot_id", "page_id", "load_kind",
             record_count(spec).alias("records"),
         )
@@ -85,7 +85,7 @@ def backfill(spark: SparkSession, raw_root: str, work_dir: str) -> Pipeline:
             if run_ts is not None:
                 landed.append((run_ts, i, path))
     for run_ts, i, path in sorted(landed):
-        mark, batch = pipe.transform(ENTITIES[i], read_landed(spark, path, ENTITIES[i]), run_ts)
+        mark, batch = pipe.transform(ENTITIES[i], read_landed(spark, path, ENTITIES[i].to_load), run_ts)
         pipe.load(ENTITIES[i], batch, mark)
     pipe.refresh_reports()
     return pipe
