@@ -2,9 +2,11 @@
 
 from pyspark.sql import functions as F
 
-from tidewater.pipeline import Pipeline
+from tidewater.pipeline import Pipeline, snapshot_plan
 from tidewater.session import new_work_dir
+from tidewater.sources.landing import read_landed
 from tidewater.specs import USERS
+from tidewater.streaming import ingest
 
 
 def test_a_batch_is_computed_once(spark):
@@ -23,3 +25,18 @@ def test_a_batch_is_computed_once(spark):
         batch = ids.select("user_id", *others).mapInArrow(count, USERS.table_schema)
         assert pipe.load(USERS, batch, run * 100) == 100
     assert seen.value == 200 and pipe.wh.count(USERS.table) == 200
+
+
+def test_stream_reads_only_the_fields_it_loads(spark, data_root, monkeypatch):
+    tables, work, read = f"{data_root}/sf0.001", new_work_dir(spark, "fields"), {}
+
+    def noted(spark, path, spec):
+        read[spec.name] = spec.record.names
+        return read_landed(spark, path, spec)
+
+    monkeypatch.setattr(ingest, "read_landed", noted)
+    path = ingest.land_snapshot(spark, tables, f"{work}/raw", *snapshot_plan(spark, tables)[0], first=True)["products"]
+    pipe = Pipeline(spark, work)
+    ingest.apply_micro_batch(pipe, spark.createDataFrame([("products", path)], ingest.PUBLISHED), reports=False)
+    assert pipe.wh.count("products_table") > 0
+    assert read == {"products": ["id", "title", "category", "brand", "price"]}

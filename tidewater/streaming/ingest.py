@@ -73,7 +73,7 @@ def apply_micro_batch(pipe: Pipeline, batch: DataFrame, epoch: int = 0, reports:
                     waiting.append((spec.name, path))
                     continue
                 try:
-                    mark, clean = pipe.transform(spec, read_landed(pipe.spark, path, spec), run_ts)
+                    mark, clean = pipe.transform(spec, read_landed(pipe.spark, path, spec.to_load), run_ts)
                     # Nothing is left to load when the micro-batch is replayed, so the stored rows count.
                     rows = pipe.load(spec, clean, mark) or _rows_of_run(pipe, spec, run_ts)
                     log.append((spec.name, run_ts, run_ts, "SUCCESS", rows, None))
