@@ -7,9 +7,10 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from tidewater.llm import instructions, periodic, spelling
+from tidewater.llm import instructions, packing, periodic, spelling
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 TOKENIZER = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
@@ -118,3 +119,12 @@ def test_conversations_within_all_limits(spark):
         assert [r["offset"] for r in held] == [0, *ends[:-1]]
         assert ends[-1] <= 256 and ends[-1] & (ends[-1] - 1) == 0
         assert len(held) <= 4 and sum(r["learned"] for r in held) <= 100
+
+
+def test_the_word_table_stays_small():
+    """A worker keeps its table between tasks, so rare words must not pile up in it."""
+    tokenizer = packing.WordTokenizer(TOKENIZER)
+    for at in range(0, 200_000, 20_000):
+        words = [f"w{i}" for i in range(at, at + 20_000)]  # made up for the test
+        tokenizer.encode(pa.array([" ".join(words)]))
+        assert tokenizer.held_bytes < 24 << 20

@@ -24,7 +24,8 @@ from tidewater.llm.shared import split_words, stash, text_slices
 
 LENGTH = 4096
 END = 1
-TABLE_BYTES = 96 << 20
+TABLE_BYTES = 16 << 20
+SLICE_BYTES = 1 << 20
 ENCODED_AT_ONCE = 10_000
 PIECES_PER_TASK = 100_000
 SETTLED, OPEN, EMPTIER = 0, 1, 2
@@ -100,7 +101,7 @@ def _cut(batches: Iterator[pa.RecordBatch], path: str, length: int) -> Iterator[
     tokenizer = word_tokenizer(path)
     names = ["doc_id", "piece", "start", "length", "ids_crc32"]
     for batch in batches:
-        for part in text_slices(batch, "text", 3 << 20):
+        for part in text_slices(batch, "text", SLICE_BYTES):
             ids, starts = tokenizer.encode(part["text"])
             sizes = np.diff(starts)
             counts = -(-sizes // length)
