@@ -128,3 +128,28 @@ def test_the_word_table_stays_small():
         words = [f"w{i}" for i in range(at, at + 20_000)]  # made up for the test
         tokenizer.encode(pa.array([" ".join(words)]))
         assert tokenizer.held_bytes < 24 << 20
+
+
+def test_known_words_are_not_encoded_again():
+    """Encoding is the costly part, so the table must hold the words of many slices of text."""
+    tokenizer = packing.WordTokenizer(TOKENIZER)
+    slices = [pa.array([" ".join(f"w{i}" for i in range(at, at + 20_000))]) for at in range(0, 200_000, 20_000)]  # made up for the test
+    first = [tokenizer.encode(texts)[0].tolist() for texts in slices][0]
+    tokenizer.tokenizer = None
+    assert tokenizer.encode(slices[0])[0].tolist() == first
+
+
+@pytest.mark.parametrize("table_bytes", [packing.TABLE_BYTES, 2000])
+def test_word_by_word_ids_are_those_of_whole_texts(monkeypatch, table_bytes):
+    from tokenizers import Tokenizer
+
+    monkeypatch.setattr(packing, "TABLE_BYTES", table_bytes)
+    tokenizer, plain = packing.WordTokenizer(TOKENIZER), Tokenizer.from_file(TOKENIZER)
+    # The texts are made up for the test.
+    marks = [f"{chr(c)}{mark}b{chr(c)}{mark}." for c in range(0x21, 0x250) for mark in ".,;:!?)\"'*#$%&|>"]
+    texts = [*marks, "It's John's, they'll say: 'tis WELL-known... (3.14%)!!", "e\u0301. E\u0301tude*** \u0130.I", "a<|endoftext|>b", "''s 's's x''t", "", None, "w" * 5000]
+    for at in range(0, len(texts), 500):
+        part = texts[at : at + 500]
+        ids, starts = tokenizer.encode(pa.array(part, pa.string()))
+        for text, lo, hi in zip(part, starts, starts[1:]):
+            assert ids[lo:hi].tolist() == plain.encode(text or "", add_special_tokens=False).ids + [1], text
