@@ -4,10 +4,12 @@ import hashlib
 import json
 import os
 import re
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -25,6 +27,19 @@ def rows_of(folder, name):
     return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
 
 
+def test_counting_many_texts_takes_no_more_memory():
+    """A worker gets thousands of texts at once, and the words of all would take many times their room."""
+    texts = [" ".join(f"w{i * k % 5003}" for i in range(2000)) for k in range(1, 101)]  # made up for the test
+    peaks, counts = [], []
+    for times in (1, 6):
+        tracemalloc.start()
+        counts.append(quality.rule_statistics(pa.array(texts * times)))
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+    assert peaks[1] < 2 * peaks[0]
+    assert counts[1].to_numpy().tolist() == counts[0].to_numpy().tolist() * 6
+
+
 def test_quality_counts_and_verdicts(spark, tables):
     docs, labels = rows_of(tables, "documents"), {r["doc_id"]: r["quality"] for r in rows_of(tables, "labels")}
     found = {r["doc_id"]: r for r in quality.document_quality(spark, tables).collect()}
