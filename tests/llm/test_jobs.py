@@ -167,6 +167,14 @@ def test_repeated_passages_go(spark, tables, monkeypatch, parts, fan):
         assert found[doc["doc_id"]] == (len(words), len(gone), hashlib.sha256(kept.encode()).hexdigest())
 
 
+def test_mixing_needs_no_python_workers(spark):
+    for rows in ([(1, "a", "one two three"), (2, None, "four")], []):
+        docs = spark.createDataFrame(pa.Table.from_pylist([dict(zip(("doc_id", "source", "text"), r)) for r in rows], pa.schema([("doc_id", pa.int64()), ("source", pa.string()), ("text", pa.string())])))
+        mixed = mixing.mix_sources(docs, mixing.cycle_weights)
+        assert mixed.count() == len(rows)
+        assert "ExistingRDD" not in (plan := mixed._jdf.queryExecution().toString()) and "LogicalRDD" not in plan
+
+
 def test_page_verdicts(spark, tables):
     found = {r["page_id"]: tuple(r)[1:] for r in urls.page_verdicts(spark, tables).collect()}
     for page in rows_of(tables, "pages"):

@@ -8,12 +8,14 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.llm.shared import WORD, quoted, stash
 
 BUCKETS = 4096
+PLAN = pa.schema([("mixed", pa.string()), ("source_size", pa.int64()), ("target", pa.float64()), ("copies", pa.int32()), ("extra", pa.int64())])
 ADDED = {"size", "source_size", "target", "taken", "copies", "partial"}
 
 
@@ -56,8 +58,9 @@ def mix_sources(docs: DataFrame, weigh: Callable[[list[str | None]], list[float]
     sizes = {r["source"]: r["words"] for r in by_bucket.groupBy("source").agg(F.sum("words").alias("words")).collect()}
     names = sorted(sizes, key=lambda s: (s is None, s or ""))
     targets = water_fill(sizes, dict(zip(names, weigh(names))), total_share * sum(sizes.values()), max_epochs)
-    rows = [(s, sizes[s], targets[s], *divmod(round(targets[s]), max(sizes[s], 1))) for s in names]
-    plan = docs.sparkSession.createDataFrame(rows, "mixed string, source_size long, target double, copies int, extra long")
+    rows = [dict(zip(PLAN.names, (s, sizes[s], targets[s], *divmod(round(targets[s]), max(sizes[s], 1))))) for s in names]
+    # Rows of an Arrow table become part of the plan; those of a list would be read by Python workers, which stay.
+    plan = docs.sparkSession.createDataFrame(pa.Table.from_pylist(rows, PLAN))
 
     # The extra words of a source run out in one bucket of the drawn order, and there at one draw.
     ahead = F.sum("words").over(Window.partitionBy("source").orderBy("bucket")) - F.col("words")
